@@ -1,0 +1,5 @@
+"""DuckDB SQL stating what some jobs return, over the tables registered as views.
+
+Used to check the Spark jobs on small data. Archive rows that repeat a
+non-null ``txn_id`` count once, so most statements start from ``archive_txns``.
+"""
