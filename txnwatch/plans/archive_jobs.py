@@ -12,6 +12,7 @@ from txnwatch.operators.rules import fraud_transactions as keep_fraud
 from txnwatch.operators.serving import dashboard_view as side_by_side
 from txnwatch.operators.serving import report_document, report_preview as preview
 from txnwatch.operators.channels import encode_transactions
+from txnwatch.plans import reference_sql as R
 from txnwatch.plans.tables import archive, archive_transactions, live_transactions
 from txnwatch.plans.topic_jobs import stats_document
 from txnwatch.schemas import FRAUD_THRESHOLD, VELOCITY_LIMIT
@@ -137,3 +138,81 @@ def archive_to_topic(spark: SparkSession, tables_dir: str, out_path: str | None
     messages = encode_transactions(archive_transactions(spark, tables_dir), "txn_id")
     publish_files(messages, out_path or fresh_dir(spark, "republished"))
     return messages
+
+
+# Reference statements (DuckDB) for checking these jobs on small data.
+_A = R.with_ctes(R.ARCHIVE_TXNS)
+_DAY = R.utc_date_sql("event_time")
+_TRAILING = (
+    "event_time > TIMESTAMPTZ '2026-11-29 12:00:00+00' AND event_time <= TIMESTAMPTZ '2026-11-30 12:00:00+00'"
+)
+USER_SPEND_SQL = _A + 'SELECT "user", CAST(sum(amount) AS BIGINT) AS total_daily_spend FROM archive_txns GROUP BY "user"'
+DAILY_USER_SPEND_SQL = _A + (
+    f'SELECT "user", {_DAY} AS event_date, CAST(sum(amount) AS BIGINT) AS total_daily_spend '
+    'FROM archive_txns WHERE event_time IS NOT NULL GROUP BY ALL'
+)
+TRAILING_USER_SPEND_SQL = _A + (
+    f'SELECT "user", CAST(sum(amount) AS BIGINT) AS total_daily_spend FROM archive_txns WHERE {_TRAILING} GROUP BY "user"'
+)
+VELOCITY_REPORT_SQL = _A + (
+    'SELECT "user", CAST(sum(amount) AS BIGINT) AS total_daily_spend FROM archive_txns '
+    'GROUP BY "user" HAVING sum(amount) > 5000'
+)
+DAILY_VELOCITY_REPORT_SQL = _A + (
+    f'SELECT "user", {_DAY} AS event_date, CAST(sum(amount) AS BIGINT) AS total_daily_spend '
+    'FROM archive_txns WHERE event_time IS NOT NULL GROUP BY ALL HAVING sum(amount) > 5000'
+)
+TRAILING_VELOCITY_REPORT_SQL = _A + (
+    f'SELECT "user", CAST(sum(amount) AS BIGINT) AS total_daily_spend FROM archive_txns WHERE {_TRAILING} '
+    'GROUP BY "user" HAVING sum(amount) > 5000'
+)
+REPORT_PREVIEW_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY total_daily_spend DESC, \"user\" ASC NULLS LAST) AS INTEGER) AS rank, "
+    '"user", total_daily_spend FROM (' + VELOCITY_REPORT_SQL + ") ORDER BY rank LIMIT 20"
+)
+BATCH_REPORT_DOCUMENT_SQL = (
+    "SELECT coalesce(list({'user': \"user\", 'total_daily_spend': total_daily_spend} "
+    "ORDER BY \"user\" ASC NULLS FIRST), []) AS alerts FROM (" + VELOCITY_REPORT_SQL + ")"
+)
+FLAG_TRANSACTIONS_SQL = 'SELECT txn_id, event_time, "user", amount, source, amount > 500 AS is_fraud FROM txn_archive'
+FRAUD_TRANSACTIONS_SQL = (
+    'SELECT txn_id, event_time, "user", amount, source, true AS is_fraud FROM txn_archive WHERE amount > 500'
+)
+FRAUD_RATE_SQL = _A + (
+    "SELECT transactions, fraud_count, CAST(fraud_count AS DOUBLE) / transactions AS fraud_rate, "
+    + R.percent_text_sql("fraud_count", "transactions") + " AS fraud_rate_text FROM ("
+    "SELECT count(*) AS transactions, count(*) FILTER (WHERE amount > 500) AS fraud_count FROM archive_txns)"
+)
+DAILY_FRAUD_SUMMARY_SQL = _A + (
+    f"SELECT {_DAY} AS event_date, count(*) AS transactions, CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_volume, "
+    "count(*) FILTER (WHERE amount > 500) AS fraud_count, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE amount > 500), 0) AS BIGINT) AS fraud_volume, "
+    "CAST(count(*) FILTER (WHERE amount > 500) AS DOUBLE) / count(*) AS fraud_rate "
+    "FROM archive_txns WHERE event_time IS NOT NULL GROUP BY 1"
+)
+USER_FRAUD_COUNTS_SQL = _A + (
+    'SELECT "user", count(*) AS transactions, count(*) FILTER (WHERE amount > 500) AS fraud_count, '
+    "CAST(coalesce(sum(amount) FILTER (WHERE amount > 500), 0) AS BIGINT) AS fraud_volume "
+    'FROM archive_txns GROUP BY "user"'
+)
+ROLLING_24H_SPEND_SQL = _A + (
+    'SELECT txn_id, event_time, "user", amount, source, CAST(sum(amount) OVER ('
+    'PARTITION BY "user" ORDER BY epoch_us(event_time) RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW'
+    ") AS BIGINT) AS rolling_24h_spend FROM archive_txns WHERE txn_id IS NOT NULL AND event_time IS NOT NULL"
+)
+UNIFIED_USER_SPEND_SQL = R.with_ctes(R.ARCHIVE_TXNS, R.DECODED) + (
+    'SELECT "user", CAST(sum(b) AS BIGINT) AS batch_spend, CAST(sum(l) AS BIGINT) AS live_spend, '
+    "CAST(CASE WHEN sum(b) IS NULL AND sum(l) IS NULL THEN NULL ELSE coalesce(sum(b), 0) + coalesce(sum(l), 0) END "
+    'AS BIGINT) AS total_spend FROM ('
+    'SELECT "user", amount AS b, NULL::BIGINT AS l FROM archive_txns '
+    'UNION ALL SELECT "user", NULL::BIGINT, amount FROM decoded) GROUP BY "user"'
+)
+ARCHIVE_MERGE_BY_TXN_SQL = R.with_ctes(R.ARCHIVE_TXNS, R.DECODED) + (
+    'SELECT txn_id, event_time, "user", amount, source FROM decoded UNION ALL '
+    'SELECT txn_id, event_time, "user", amount, source FROM archive_txns a '
+    "WHERE txn_id IS NULL OR txn_id NOT IN (SELECT txn_id FROM decoded)"
+)
+ARCHIVE_TO_TOPIC_SQL = _A + (
+    "SELECT txn_id, CAST(json_object('user', \"user\", 'amount', amount, 'source', source) AS VARCHAR) AS value "
+    "FROM archive_txns"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.operators import posts as P
 from txnwatch.operators.channels import encode_transactions, tag_feed_records
+from txnwatch.plans import reference_sql as R
 from txnwatch.plans.tables import alert_posts, feed_records
 from txnwatch.session import fresh_dir
 from txnwatch.sinks.topic import publish_files
@@ -42,3 +43,27 @@ def channel_publish(spark: SparkSession, tables_dir: str, out_path: str | None =
     messages = encode_transactions(merge_channel_feeds(spark, tables_dir), "record_id")
     publish_files(messages, out_path or fresh_dir(spark, "published"))
     return messages
+
+
+# Reference statements (DuckDB) for checking these jobs on small data.
+_P = R.with_ctes(R.POSTS)
+ALERT_TOTALS_SQL = _P + (
+    "SELECT CAST(coalesce(sum(coalesce(amount, 0)), 0) AS DOUBLE) AS total_volume, count(*) AS fraud_count FROM posts"
+)
+DEDUP_ALERT_POSTS_SQL = _P + "SELECT post_id, received_at, txn_id FROM kept_posts"
+IDEMPOTENT_ALERT_TOTALS_SQL = _P + (
+    "SELECT CAST(coalesce(sum(coalesce(amount, 0)), 0) AS DOUBLE) AS total_volume, count(*) AS fraud_count "
+    "FROM kept_posts"
+)
+POSTED_ALERT_STATE_SQL = _P + (
+    "SELECT CAST(coalesce(sum(coalesce(amount, 0)), 0) AS DOUBLE) AS total_volume, count(*) AS fraud_count, "
+    + R.percent_text_sql("count(*)", "100") + " AS fraud_rate, "
+    "(SELECT coalesce(list({'user': \"user\", 'amount': amount, 'type': type} "
+    "ORDER BY received_at DESC, post_id DESC), []) FROM "
+    "(SELECT * FROM posts ORDER BY received_at DESC, post_id DESC LIMIT 10)) AS recent_fraud FROM posts"
+)
+MERGE_CHANNEL_FEEDS_SQL = 'SELECT record_id, created_at, "user", amount, feed AS source FROM feed_records'
+CHANNEL_PUBLISH_SQL = (
+    "SELECT record_id, CAST(json_object('user', \"user\", 'amount', amount, 'source', feed) AS VARCHAR) AS value "
+    "FROM feed_records"
+)

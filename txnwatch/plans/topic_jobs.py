@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators import records as R
+from txnwatch.operators import records as records_ops
 from txnwatch.operators.rules import fraud_alerts as shape_fraud_alerts
 from txnwatch.operators.serving import recent_alerts as top_recent_alerts
 from txnwatch.operators.serving import stats_document as build_stats_document
 from txnwatch.operators.summaries import channel_volume_rate as volume_rate_by_channel
+from txnwatch.plans import reference_sql as R
 from txnwatch.plans.tables import decoded, live_transactions, topic_records
 from txnwatch.schemas import FRAUD_THRESHOLD, RECENT_ALERTS
 from txnwatch.session import fresh_dir
@@ -23,30 +24,30 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_messages(spark: SparkSession, tables_dir: str, threshold=FRAUD_THRESHOLD) -> DataFrame:
     """``FRAUD``, ``OK`` or ``SKIPPED`` with a reason, per distinct record."""
-    return R.classify_messages(topic_records(spark, tables_dir), threshold)
+    return records_ops.classify_messages(topic_records(spark, tables_dir), threshold)
 
 
 def quarantine_messages(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the records that cannot be judged to a quarantine table and return it."""
     path = out_path or fresh_dir(spark, "quarantine")
-    R.quarantine_messages(topic_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    records_ops.quarantine_messages(topic_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.schema("txn_id string, event_time timestamp, payload binary, reason string").parquet(path)
 
 
 def message_field_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kind of JSON value each transaction field holds, per distinct record."""
-    return R.message_field_kinds(topic_records(spark, tables_dir))
+    return records_ops.message_field_kinds(topic_records(spark, tables_dir))
 
 
 def verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record counts by verdict and skip reason."""
-    return R.verdict_summary(R.classify_messages(topic_records(spark, tables_dir)))
+    return records_ops.verdict_summary(records_ops.classify_messages(topic_records(spark, tables_dir)))
 
 
 def invalid_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skipped records per topic partition and reason, with their offset range."""
-    judged = R.classify_messages(topic_records(spark, tables_dir), with_payload=True)
-    return R.invalid_message_report(judged.where(F.col("verdict") == "SKIPPED"))
+    judged = records_ops.classify_messages(topic_records(spark, tables_dir), with_payload=True)
+    return records_ops.invalid_message_report(judged.where(F.col("verdict") == "SKIPPED"))
 
 
 def fraud_alerts(spark: SparkSession, tables_dir: str, threshold=FRAUD_THRESHOLD) -> DataFrame:
@@ -72,3 +73,59 @@ def stats_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_volume_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: transactions, flagged count and volume, fraud rate."""
     return volume_rate_by_channel(live_transactions(spark, tables_dir))
+
+
+# Reference statements (DuckDB) for checking these jobs on small data.
+_D = R.with_ctes(R.DECODED)
+DECODE_MESSAGES_SQL = _D + 'SELECT txn_id, event_time, "user", amount, source, malformed FROM decoded'
+CLASSIFY_MESSAGES_SQL = _D + "SELECT txn_id, verdict, reason FROM judged"
+QUARANTINE_MESSAGES_SQL = _D + (
+    "SELECT txn_id, event_time, value AS payload, reason FROM judged WHERE verdict = 'SKIPPED'"
+)
+
+
+def _kind_sql(type_column: str) -> str:
+    return (
+        f"CASE WHEN obj IS NULL THEN 'unreadable' WHEN {type_column} IS NULL THEN 'missing' "
+        f"WHEN {type_column} = 'NULL' THEN 'null' WHEN {type_column} = 'VARCHAR' THEN 'string' "
+        f"WHEN {type_column} IN ('BIGINT', 'UBIGINT') THEN 'integer' WHEN {type_column} = 'DOUBLE' THEN 'fraction' "
+        f"WHEN {type_column} = 'BOOLEAN' THEN 'boolean' WHEN {type_column} = 'ARRAY' THEN 'array' "
+        f"WHEN {type_column} = 'OBJECT' THEN 'object' END"
+    )
+
+
+MESSAGE_FIELD_KINDS_SQL = _D + (
+    f"SELECT txn_id, {_kind_sql('user_t')} AS user_kind, {_kind_sql('amount_t')} AS amount_kind, "
+    f"{_kind_sql('source_t')} AS source_kind FROM decoded"
+)
+VERDICT_SUMMARY_SQL = _D + "SELECT verdict, reason, count(*) AS messages FROM judged GROUP BY ALL"
+INVALID_MESSAGE_REPORT_SQL = _D + (
+    'SELECT topic, "partition", reason, count(*) AS messages, min("offset") AS first_offset, '
+    "max(\"offset\") AS last_offset FROM judged WHERE verdict = 'SKIPPED' GROUP BY ALL"
+)
+FRAUD_ALERTS_SQL = _D + (
+    "SELECT txn_id, event_time, \"user\", amount, 'FRAUD_ALERT' AS type FROM decoded WHERE amount > 500"
+)
+ALL_ALERTS_SQL = _D + "SELECT txn_id, event_time, \"user\", amount, 'FRAUD_ALERT' AS type FROM decoded"
+ALERT_PAYLOADS_SQL = _D + (
+    "SELECT txn_id, CAST(json_object('txn_id', txn_id, "
+    "'event_time', strftime(timezone('UTC', event_time), '%Y-%m-%dT%H:%M:%S.%fZ'), "
+    "'user', \"user\", 'amount', amount, 'type', 'FRAUD_ALERT') AS VARCHAR) AS body FROM decoded WHERE amount > 500"
+)
+RECENT_ALERTS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY event_time DESC, txn_id DESC) AS INTEGER) AS rank, "
+    "txn_id, event_time, \"user\", amount, type FROM (" + FRAUD_ALERTS_SQL + ") ORDER BY rank LIMIT 10"
+)
+CHANNEL_VOLUME_RATE_SQL = _D + (
+    "SELECT source, count(*) AS transactions, count(*) FILTER (WHERE amount > 500) AS fraud_count, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE amount > 500), 0) AS BIGINT) AS fraud_volume, "
+    "CAST(count(*) FILTER (WHERE amount > 500) AS DOUBLE) / count(*) AS fraud_rate FROM decoded GROUP BY source"
+)
+STATS_DOCUMENT_SQL = _D + (
+    "SELECT {'total_volume': CAST(coalesce(sum(amount) FILTER (WHERE amount > 500), 0) AS BIGINT), "
+    "'fraud_rate': " + R.percent_text_sql("count(*) FILTER (WHERE amount > 500)", "count(*)") + ", "
+    "'fraud_count': count(*) FILTER (WHERE amount > 500)} AS summary, "
+    "(SELECT coalesce(list({'txn_id': txn_id, 'event_time': event_time, 'user': \"user\", 'amount': amount, "
+    "'type': type} ORDER BY rank), []) FROM (" + RECENT_ALERTS_SQL.replace("WITH", "WITH", 1) + ")) AS recent_fraud "
+    "FROM decoded"
+)
