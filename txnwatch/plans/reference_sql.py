@@ -9,7 +9,10 @@ implementation used by the tests, not part of any job.
 ARCHIVE_TXNS = """
 archive_txns AS (
   SELECT txn_id, event_time, "user", amount, source FROM (
-    SELECT *, row_number() OVER (PARTITION BY txn_id) AS rn FROM txn_archive
+    SELECT *, row_number() OVER (
+      PARTITION BY txn_id
+      ORDER BY event_time ASC NULLS FIRST, "user" ASC NULLS FIRST, amount ASC NULLS FIRST, source ASC NULLS FIRST
+    ) AS rn FROM txn_archive
   ) WHERE txn_id IS NULL OR rn = 1
 )"""
 
