@@ -12,6 +12,7 @@ from txnwatch.operators.rules import fraud_transactions as keep_fraud
 from txnwatch.operators.serving import dashboard_view as side_by_side
 from txnwatch.operators.serving import report_document, report_preview as preview
 from txnwatch.operators.channels import encode_transactions
+from txnwatch.operators.transactions import distinct_transactions
 from txnwatch.plans import reference_sql as R
 from txnwatch.plans.tables import archive, archive_transactions, live_transactions
 from txnwatch.plans.topic_jobs import stats_document
@@ -31,14 +32,29 @@ def user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.user_spend(archive_transactions(spark, tables_dir))
 
 
+def timed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master-table transactions among rows that have an event time."""
+    return distinct_transactions(archive(spark, tables_dir).where(F.col("event_time").isNotNull()))
+
+
+def window_transactions(spark: SparkSession, tables_dir: str, as_of, hours: float) -> DataFrame:
+    """Master-table transactions among rows in ``(as_of - hours, as_of]``.
+
+    The time filter runs before repeats are counted, so it reaches the Parquet
+    scan and a trailing report reads only the row groups of its window.
+    """
+    rows = archive(spark, tables_dir).where(S.in_trailing_window(F.col("event_time"), as_of, hours))
+    return distinct_transactions(rows)
+
+
 def daily_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's summed amount per UTC day."""
-    return S.daily_spend(archive_transactions(spark, tables_dir))
+    return S.daily_spend(timed_transactions(spark, tables_dir))
 
 
 def trailing_user_spend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
     """Each customer's summed amount over the hours before ``as_of``."""
-    return S.trailing_spend(archive_transactions(spark, tables_dir), as_of, hours)
+    return S.user_spend(window_transactions(spark, tables_dir, as_of, hours))
 
 
 def _written_report(spark: SparkSession, report: DataFrame, out_path: str | None, name: str,
@@ -57,7 +73,7 @@ def velocity_report(spark: SparkSession, tables_dir: str, limit=VELOCITY_LIMIT,
 def daily_velocity_report(spark: SparkSession, tables_dir: str, limit=VELOCITY_LIMIT,
                           out_path: str | None = None) -> DataFrame:
     """Customer-days whose spend is over the limit, written as a report."""
-    report = S.over_limit(S.daily_spend(archive_transactions(spark, tables_dir)), limit)
+    report = S.over_limit(S.daily_spend(timed_transactions(spark, tables_dir)), limit)
     return _written_report(
         spark, report, out_path, "daily-velocity-report", "user string, event_date date, total_daily_spend bigint"
     )
@@ -66,7 +82,7 @@ def daily_velocity_report(spark: SparkSession, tables_dir: str, limit=VELOCITY_L
 def trailing_velocity_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, hours: float = 24,
                              limit=VELOCITY_LIMIT, out_path: str | None = None) -> DataFrame:
     """Customers whose spend in the hours before ``as_of`` is over the limit, written as a report."""
-    report = S.over_limit(S.trailing_spend(archive_transactions(spark, tables_dir), as_of, hours), limit)
+    report = S.over_limit(S.user_spend(window_transactions(spark, tables_dir, as_of, hours)), limit)
     return _written_report(spark, report, out_path, "trailing-velocity-report")
 
 
@@ -105,7 +121,7 @@ def fraud_rate(spark: SparkSession, tables_dir: str, threshold=FRAUD_THRESHOLD,
 
 def daily_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: transactions, volume, flagged count and volume, rate."""
-    return M.daily_fraud_summary(archive_transactions(spark, tables_dir))
+    return M.daily_fraud_summary(timed_transactions(spark, tables_dir))
 
 
 def user_fraud_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,10 +131,8 @@ def user_fraud_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_24h_spend(spark: SparkSession, tables_dir: str, hours: float = 24) -> DataFrame:
     """For every transaction with an id and a time, the customer's spend over the 24 hours ending at it."""
-    txns = archive_transactions(spark, tables_dir).where(
-        F.col("txn_id").isNotNull() & F.col("event_time").isNotNull()
-    )
-    return S.rolling_spend(txns, hours=hours)
+    rows = archive(spark, tables_dir).where(F.col("txn_id").isNotNull() & F.col("event_time").isNotNull())
+    return S.rolling_spend(distinct_transactions(rows), hours=hours)
 
 
 def unified_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,23 +160,25 @@ _DAY = R.utc_date_sql("event_time")
 _TRAILING = (
     "event_time > TIMESTAMPTZ '2026-11-29 12:00:00+00' AND event_time <= TIMESTAMPTZ '2026-11-30 12:00:00+00'"
 )
+_TIMED = R.with_ctes(R.archive_txns_cte("event_time IS NOT NULL"))
+_WINDOW = R.with_ctes(R.archive_txns_cte(_TRAILING))
 USER_SPEND_SQL = _A + 'SELECT "user", CAST(sum(amount) AS BIGINT) AS total_daily_spend FROM archive_txns GROUP BY "user"'
-DAILY_USER_SPEND_SQL = _A + (
+DAILY_USER_SPEND_SQL = _TIMED + (
     f'SELECT "user", {_DAY} AS event_date, CAST(sum(amount) AS BIGINT) AS total_daily_spend '
     'FROM archive_txns WHERE event_time IS NOT NULL GROUP BY ALL'
 )
-TRAILING_USER_SPEND_SQL = _A + (
+TRAILING_USER_SPEND_SQL = _WINDOW + (
     f'SELECT "user", CAST(sum(amount) AS BIGINT) AS total_daily_spend FROM archive_txns WHERE {_TRAILING} GROUP BY "user"'
 )
 VELOCITY_REPORT_SQL = _A + (
     'SELECT "user", CAST(sum(amount) AS BIGINT) AS total_daily_spend FROM archive_txns '
     'GROUP BY "user" HAVING sum(amount) > 5000'
 )
-DAILY_VELOCITY_REPORT_SQL = _A + (
+DAILY_VELOCITY_REPORT_SQL = _TIMED + (
     f'SELECT "user", {_DAY} AS event_date, CAST(sum(amount) AS BIGINT) AS total_daily_spend '
     'FROM archive_txns WHERE event_time IS NOT NULL GROUP BY ALL HAVING sum(amount) > 5000'
 )
-TRAILING_VELOCITY_REPORT_SQL = _A + (
+TRAILING_VELOCITY_REPORT_SQL = _WINDOW + (
     f'SELECT "user", CAST(sum(amount) AS BIGINT) AS total_daily_spend FROM archive_txns WHERE {_TRAILING} '
     'GROUP BY "user" HAVING sum(amount) > 5000'
 )
@@ -183,7 +199,7 @@ FRAUD_RATE_SQL = _A + (
     + R.percent_text_sql("fraud_count", "transactions") + " AS fraud_rate_text FROM ("
     "SELECT count(*) AS transactions, count(*) FILTER (WHERE amount > 500) AS fraud_count FROM archive_txns)"
 )
-DAILY_FRAUD_SUMMARY_SQL = _A + (
+DAILY_FRAUD_SUMMARY_SQL = _TIMED + (
     f"SELECT {_DAY} AS event_date, count(*) AS transactions, CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_volume, "
     "count(*) FILTER (WHERE amount > 500) AS fraud_count, "
     "CAST(coalesce(sum(amount) FILTER (WHERE amount > 500), 0) AS BIGINT) AS fraud_volume, "
@@ -195,7 +211,7 @@ USER_FRAUD_COUNTS_SQL = _A + (
     "CAST(coalesce(sum(amount) FILTER (WHERE amount > 500), 0) AS BIGINT) AS fraud_volume "
     'FROM archive_txns GROUP BY "user"'
 )
-ROLLING_24H_SPEND_SQL = _A + (
+ROLLING_24H_SPEND_SQL = R.with_ctes(R.archive_txns_cte("txn_id IS NOT NULL AND event_time IS NOT NULL")) + (
     'SELECT txn_id, event_time, "user", amount, source, CAST(sum(amount) OVER ('
     'PARTITION BY "user" ORDER BY epoch_us(event_time) RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW'
     ") AS BIGINT) AS rolling_24h_spend FROM archive_txns WHERE txn_id IS NOT NULL AND event_time IS NOT NULL"

@@ -5,17 +5,23 @@ own names, what one job returns. They are an independent second
 implementation used by the tests, not part of any job.
 """
 
-# Master-table transactions: rows repeating a non-null txn_id count once.
-ARCHIVE_TXNS = """
+# Master-table transactions: rows repeating a non-null txn_id count once, keeping
+# the row that sorts first by (event_time, user, amount, source), nulls first.
+# ``where`` selects archive rows before repeats are counted.
+def archive_txns_cte(where: str = "true") -> str:
+    return f"""
 archive_txns AS (
   SELECT txn_id, event_time, "user", amount, source FROM (
     SELECT *, row_number() OVER (
       PARTITION BY txn_id
       ORDER BY event_time ASC NULLS FIRST, "user" ASC NULLS FIRST, amount ASC NULLS FIRST, source ASC NULLS FIRST
-    ) AS rn FROM txn_archive
+    ) AS rn FROM txn_archive WHERE {where}
   ) WHERE txn_id IS NULL OR rn = 1
 )"""
 
+
+ARCHIVE_TXNS = archive_txns_cte()
+
 # Topic records decoded field by field, one per distinct record.
 DECODED = """
 recs AS (
