@@ -27,28 +27,46 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def strict_json(text: Column) -> Column:
-    """Parse ``text`` as exactly one JSON value; null when it is not.
+def wrapped_json(text: Column) -> Column:
+    """Parse ``[text,0]``: the first step of ``strict_json``.
 
     ``try_parse_json`` already rejects byte-order marks, single quotes, NaN and
     truncated text, but it stops after the first value and ignores what
-    follows. Parsing ``[text,0]`` instead turns trailing text into either a
-    syntax error or an extra array element before the sentinel, so one parse
-    both validates and yields the value as element 0.
+    follows. Inside an array with a trailing sentinel, trailing text becomes
+    either a syntax error or an extra element before the sentinel.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def unwrap_json(wrapped: Column) -> Column:
+    """Element 0 of a ``wrapped_json`` result when the text held exactly one value; else null."""
     whole = F.variant_get(wrapped, "$[2]", "variant").isNull() & (
         F.try_variant_get(wrapped, "$[1]", "int") == 0
     )
     return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def strict_json(text: Column) -> Column:
+    """Parse ``text`` as exactly one JSON value; null when it is not.
+
+    Jobs that read the result several times should materialise
+    ``wrapped_json`` in its own projection and call ``unwrap_json`` on it, so
+    the text is parsed once.
+    """
+    return unwrap_json(wrapped_json(text))
+
+
 def message_fields(doc: Column) -> Column:
     """``struct<user, amount, source>`` of VARIANT fields; null unless ``doc`` is an object."""
     return F.try_variant_get(doc, "$", FIELD_STRUCT)
 
 
-def _variant_type(field: Column) -> Column:
+def variant_type(field: Column) -> Column:
+    """Type name of a variant value (``BIGINT``, ``DECIMAL(4,1)``, ``STRING``, ``OBJECT<...>``, ...).
+
+    Jobs that test a field's type several times compute this once in its own
+    projection and pass it to the helpers below.
+    """
     return F.schema_of_variant(field)
 
 
@@ -57,7 +75,7 @@ def is_integer_type(type_name: Column) -> Column:
     return type_name.isin(*_INTEGER_TYPES)
 
 
-def json_kind(field: Column) -> Column:
+def json_kind(field: Column, type_name: Column | None = None) -> Column:
     """Kind of a JSON field value.
 
     ``string``, ``integer`` (written without fraction or exponent),
@@ -67,7 +85,7 @@ def json_kind(field: Column) -> Column:
     DECIMAL(p,0) with p >= 19, fractions as DECIMAL with a shorter precision or
     a scale, and exponent forms as DOUBLE.
     """
-    t = _variant_type(field)
+    t = variant_type(field) if type_name is None else type_name
     decimal_precision = F.regexp_extract(t, r"^DECIMAL\((\d+),0\)$", 1)
     wide_integer = (decimal_precision != "") & (decimal_precision.cast("int") >= 19)
     return (
@@ -83,28 +101,29 @@ def json_kind(field: Column) -> Column:
     )
 
 
-def integer_value(field: Column) -> Column:
+def integer_value(field: Column, type_name: Column | None = None) -> Column:
     """A JSON integer that fits 64 bits as BIGINT; null for anything else."""
-    return F.when(is_integer_type(_variant_type(field)), F.variant_get(field, "$", "bigint"))
+    t = variant_type(field) if type_name is None else type_name
+    return F.when(is_integer_type(t), F.variant_get(field, "$", "bigint"))
 
 
-def number_value(field: Column) -> Column:
+def number_value(field: Column, type_name: Column | None = None) -> Column:
     """Any JSON number as DOUBLE; null for other kinds (strings are not read as numbers)."""
-    t = _variant_type(field)
+    t = variant_type(field) if type_name is None else type_name
     is_number = is_integer_type(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
     return F.when(is_number, F.variant_get(field, "$", "double"))
 
 
-def string_or_number_text(field: Column) -> Column:
+def string_or_number_text(field: Column, type_name: Column | None = None) -> Column:
     """A JSON string's exact text, or a number's text; null for other kinds."""
-    t = _variant_type(field)
+    t = variant_type(field) if type_name is None else type_name
     keep = (t == "STRING") | is_integer_type(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
     return F.when(keep, F.variant_get(field, "$", "string"))
 
 
 def string_value(field: Column) -> Column:
     """A JSON string's text; null for every other kind."""
-    return F.when(_variant_type(field) == "STRING", F.variant_get(field, "$", "string"))
+    return F.when(variant_type(field) == "STRING", F.variant_get(field, "$", "string"))
 
 
 def amount_or_zero(amount: Column) -> Column:

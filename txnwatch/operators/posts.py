@@ -26,8 +26,9 @@ def parse_posts(posts: DataFrame) -> DataFrame:
     those cases). Bodies that are not JSON objects are dropped.
     """
     require_columns(posts, ["post_id", "received_at", "body"], "alert posts")
-    fields = F.try_variant_get(P.strict_json(F.col("body")), "$", POST_FIELDS)
-    parsed = posts.select("post_id", "received_at", fields.alias("_f"))
+    wrapped = posts.select("post_id", "received_at", P.wrapped_json(F.col("body")).alias("_w"))
+    fields = F.try_variant_get(P.unwrap_json(F.col("_w")), "$", POST_FIELDS)
+    parsed = wrapped.select("post_id", "received_at", fields.alias("_f"))
     amount = P.number_value(F.col("_f.amount"))
     return parsed.where(F.col("_f").isNotNull()).select(
         "post_id",

@@ -24,30 +24,62 @@ BAD_AMOUNT = "bad_amount"
 
 
 def txn_id(topic: Column, partition: Column, offset: Column) -> Column:
-    """``topic:partition:offset`` with the offset zero-padded to 12 digits."""
-    return F.format_string("%s:%d:%012d", topic, partition, offset)
+    """``topic:partition:offset`` with the offset zero-padded to 12 digits.
+
+    Built with ``concat`` and ``lpad`` rather than ``format_string``, which
+    runs Java string formatting per row; offsets longer than 12 digits are kept
+    whole instead of being cut by ``lpad``.
+    """
+    digits = offset.cast("string")
+    padded = F.when(F.length(digits) >= 12, digits).otherwise(F.lpad(digits, 12, "0"))
+    return F.concat(topic, F.lit(":"), partition.cast("string"), F.lit(":"), padded)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; exact copies collapse to one."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per ``(topic, partition, offset)``; exact copies collapse to one.
+
+    A record delivered twice is an exact copy, so every column derived from it
+    is equal too. In batch, ``distinct`` over the derived columns is therefore
+    the same as keeping one row per key, and it runs as a hash aggregate; a
+    key-only ``dropDuplicates`` would keep ``first`` of each string column,
+    which Spark can only do by sorting. On a stream, ``dropDuplicates`` on the
+    key keeps just the keys in the state store.
+    """
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
     """Attach the payload text, strict JSON document and field struct once."""
     require_columns(raw, RECORD_KEY + ["timestamp", "value"], "topic records")
     text = P.payload_text(F.col("value"))
+    fields = F.col("_fields")
     return (
         raw.withColumn("_text", text)
-        .withColumn("_doc", P.strict_json(F.col("_text")))
+        .withColumn("_wrapped", P.wrapped_json(F.col("_text")))
+        .withColumn("_doc", P.unwrap_json(F.col("_wrapped")))
         .withColumn("_fields", P.message_fields(F.col("_doc")))
+        .withColumn(
+            "_types",
+            F.struct(
+                P.variant_type(fields["user"]).alias("user"),
+                P.variant_type(fields["amount"]).alias("amount"),
+                P.variant_type(fields["source"]).alias("source"),
+            ),
+        )
     )
 
 
+def _field(name: str) -> tuple[Column, Column]:
+    """A message field and its variant type, computed once per record."""
+    return F.col("_fields")[name], F.col("_types")[name]
+
+
 def _decoded_columns() -> list[Column]:
     fields = F.col("_fields")
-    amount_field = fields["amount"]
-    amount = P.integer_value(amount_field)
+    amount_field, amount_type = _field("amount")
+    amount = P.integer_value(amount_field, amount_type)
     non_empty = F.col("value").isNotNull() & (F.length(F.col("value")) > 0)
     unreadable_amount = (
         fields.isNotNull()
@@ -56,9 +88,9 @@ def _decoded_columns() -> list[Column]:
         & amount.isNull()
     )
     return [
-        P.string_or_number_text(fields["user"]).alias("user"),
+        P.string_or_number_text(*_field("user")).alias("user"),
         amount.alias("amount"),
-        P.string_or_number_text(fields["source"]).alias("source"),
+        P.string_or_number_text(*_field("source")).alias("source"),
         ((non_empty & fields.isNull()) | unreadable_amount).alias("malformed"),
     ]
 
@@ -105,9 +137,9 @@ def decoded_transactions(raw: DataFrame) -> DataFrame:
 def _verdict_columns(threshold) -> list[Column]:
     doc = F.col("_doc")
     fields = F.col("_fields")
-    amount = fields["amount"]
-    kind = P.json_kind(amount)
-    number = P.number_value(amount)
+    amount, amount_type = _field("amount")
+    kind = P.json_kind(amount, amount_type)
+    number = P.number_value(amount, amount_type)
     reason = (
         F.when(doc.isNull(), F.lit(UNPARSEABLE))
         .when(fields.isNull(), F.lit(NOT_OBJECT))
@@ -121,18 +153,22 @@ def _verdict_columns(threshold) -> list[Column]:
     return [verdict.alias("verdict"), reason.alias("reason")]
 
 
-def _printed(field: Column, path: str) -> Column:
+def _printed(name: str) -> Column:
     """How a judged field prints in a verdict line.
 
     Strings print as their text, numbers as written in the message, booleans
-    as ``True``/``False`` and a missing or null field as ``None``.
+    as ``True``/``False`` and a missing or null field as ``None``. Integers
+    print the same from the parsed value; only fractions (``120.0``) go back to
+    the message text for their written form, so the common case parses once.
     """
-    kind = P.json_kind(field)
+    field, field_type = _field(name)
+    path = f"$.{name}"
     return (
-        F.when(kind.isin("missing", "null"), F.lit("None"))
-        .when(kind == "string", F.variant_get(field, "$", "string"))
-        .when(kind.isin("integer", "fraction"), F.get_json_object(F.col("_text"), path))
-        .when(kind == "boolean", F.when(F.variant_get(field, "$", "boolean"), "True").otherwise("False"))
+        F.when(field.isNull() | (field_type == "VOID"), F.lit("None"))
+        .when((field_type == "STRING") | P.is_integer_type(field_type), F.variant_get(field, "$", "string"))
+        .when(field_type == "BOOLEAN", F.when(F.variant_get(field, "$", "boolean"), "True").otherwise("False"))
+        .when(field_type.startswith("DECIMAL") | field_type.isin("DOUBLE", "FLOAT"),
+              F.get_json_object(F.col("_text"), path))
         .otherwise(F.to_json(field))
     )
 
@@ -153,13 +189,11 @@ def classify_messages(raw: DataFrame, threshold=FRAUD_THRESHOLD, with_line: bool
     parsed = _parsed(raw)
     cols = [F.col(c) for c in RECORD_KEY] + _verdict_columns(threshold)
     if with_line:
-        fields = F.col("_fields")
-        judged = F.format_string(
-            "[%s] User=%s Amount=%s Source=%s",
-            F.col("verdict"),
-            _printed(fields["user"], "$.user"),
-            _printed(fields["amount"], "$.amount"),
-            _printed(fields["source"], "$.source"),
+        judged = F.concat(
+            F.lit("["), F.col("verdict"),
+            F.lit("] User="), _printed("user"),
+            F.lit(" Amount="), _printed("amount"),
+            F.lit(" Source="), _printed("source"),
         )
         skipped = F.concat(
             F.lit("[SKIPPED] Invalid message: "),
@@ -204,7 +238,7 @@ def message_field_kinds(raw: DataFrame) -> DataFrame:
     fields = F.col("_fields")
 
     def kind(name: str) -> Column:
-        return F.when(fields.isNull(), F.lit("unreadable")).otherwise(P.json_kind(fields[name]))
+        return F.when(fields.isNull(), F.lit("unreadable")).otherwise(P.json_kind(*_field(name)))
 
     profiled = parsed.select(
         *[F.col(c) for c in RECORD_KEY],
