@@ -135,6 +135,11 @@ def rolling_24h_spend(spark: SparkSession, tables_dir: str, hours: float = 24) -
     return S.rolling_spend(distinct_transactions(rows), hours=hours)
 
 
+def rolling_velocity_alerts(spark: SparkSession, tables_dir: str, limit=VELOCITY_LIMIT, hours: float = 24) -> DataFrame:
+    """Transactions at which the customer's spend over the preceding 24 hours is over the limit."""
+    return S.over_limit(rolling_24h_spend(spark, tables_dir, hours), limit, "rolling_24h_spend")
+
+
 def unified_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's archived spend, live spend from the topic, and their sum."""
     return S.unified_spend(archive_transactions(spark, tables_dir), live_transactions(spark, tables_dir))
@@ -232,3 +237,4 @@ ARCHIVE_TO_TOPIC_SQL = _A + (
     "SELECT txn_id, CAST(json_object('user', \"user\", 'amount', amount, 'source', source) AS VARCHAR) AS value "
     "FROM archive_txns"
 )
+ROLLING_VELOCITY_ALERTS_SQL = "SELECT * FROM (" + ROLLING_24H_SPEND_SQL + ") WHERE rolling_24h_spend > 5000"

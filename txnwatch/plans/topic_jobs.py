@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.operators import records as records_ops
+from txnwatch.operators.lateness import lateness_profile, record_lateness
 from txnwatch.operators.rules import fraud_alerts as shape_fraud_alerts
 from txnwatch.operators.serving import recent_alerts as top_recent_alerts
 from txnwatch.operators.serving import stats_document as build_stats_document
@@ -70,6 +71,11 @@ def stats_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_stats_document(live_transactions(spark, tables_dir))
 
 
+def record_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: how many records arrive behind their partition's newest time, and by how much."""
+    return lateness_profile(record_lateness(topic_records(spark, tables_dir)))
+
+
 def channel_volume_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: transactions, flagged count and volume, fraud rate."""
     return volume_rate_by_channel(live_transactions(spark, tables_dir))
@@ -129,3 +135,18 @@ STATS_DOCUMENT_SQL = _D + (
     "'type': type} ORDER BY rank), []) FROM (" + RECENT_ALERTS_SQL.replace("WITH", "WITH", 1) + ")) AS recent_fraud "
     "FROM decoded"
 )
+RECORD_LATENESS_PROFILE_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM payment_messages
+),
+marked AS (
+  SELECT topic, epoch_us(max("timestamp") OVER (
+    PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+  )) - epoch_us("timestamp") AS lateness FROM recs
+)
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE lateness > 0) AS late_records,
+  count(*) FILTER (WHERE lateness > 3600000000) AS late_over_hour,
+  count(*) FILTER (WHERE lateness > 86400000000) AS late_over_day,
+  max(lateness) / 3600000000.0 AS max_lateness_hours
+FROM marked GROUP BY topic
+"""
