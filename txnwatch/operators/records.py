@@ -35,19 +35,33 @@ def txn_id(topic: Column, partition: Column, offset: Column) -> Column:
     return F.concat(topic, F.lit(":"), partition.cast("string"), F.lit(":"), padded)
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """One row per ``(topic, partition, offset)``; exact copies collapse to one.
 
     A record delivered twice is an exact copy, so every column derived from it
     is equal too. In batch, ``distinct`` over the derived columns is therefore
     the same as keeping one row per key, and it runs as a hash aggregate; a
     key-only ``dropDuplicates`` would keep ``first`` of each string column,
-    which Spark can only do by sorting. On a stream, ``dropDuplicates`` on the
-    key keeps just the keys in the state store.
+    which Spark can only do by sorting.
+
+    On a stream, the state store remembers record keys. With
+    ``redelivery_window`` (such as ``"1 day"``), a key is forgotten once that
+    much processing time has passed: the watermark runs on the time each
+    micro-batch read the record, so no record is ever dropped as late, and
+    state stays bounded by the records of one window. A copy that arrives later
+    than the window after its original passes through. Without a window, keys
+    are kept forever.
     """
-    if records.isStreaming:
+    if not records.isStreaming:
+        return records.distinct()
+    if redelivery_window is None:
         return records.dropDuplicates(RECORD_KEY)
-    return records.distinct()
+    return (
+        records.withColumn("_read_at", F.current_timestamp())
+        .withWatermark("_read_at", redelivery_window)
+        .dropDuplicatesWithinWatermark(RECORD_KEY)
+        .drop("_read_at")
+    )
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
@@ -117,7 +131,7 @@ def finish_decoded(decoded: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(raw: DataFrame) -> DataFrame:
+def decode_messages(raw: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """Typed transactions from topic records, one per distinct record.
 
     Unreadable records stay as rows with null ``user``, ``amount`` and
@@ -126,7 +140,7 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     Decoding runs before the de-duplication shuffle so only the narrow typed
     columns cross the network.
     """
-    return finish_decoded(distinct_records(decode_records(raw)))
+    return finish_decoded(distinct_records(decode_records(raw), redelivery_window))
 
 
 def decoded_transactions(raw: DataFrame) -> DataFrame:
@@ -174,7 +188,7 @@ def _printed(name: str) -> Column:
 
 
 def classify_messages(raw: DataFrame, threshold=FRAUD_THRESHOLD, with_line: bool = False,
-                      with_payload: bool = False) -> DataFrame:
+                      with_payload: bool = False, redelivery_window: str | None = None) -> DataFrame:
     """``FRAUD``, ``OK`` or ``SKIPPED`` for each distinct record, from its untyped JSON.
 
     ``SKIPPED`` carries a reason: ``unparseable`` (null, empty, invalid UTF-8 or
@@ -207,7 +221,7 @@ def classify_messages(raw: DataFrame, threshold=FRAUD_THRESHOLD, with_line: bool
         ]
     if with_payload:
         cols += [F.col("timestamp"), F.col("value")]
-    judged = distinct_records(parsed.select(*cols))
+    judged = distinct_records(parsed.select(*cols), redelivery_window)
     out = [txn_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("txn_id"), "verdict", "reason"]
     if with_line:
         out.append("line")

@@ -4,7 +4,8 @@ One decoded, flagged stream fans out to two Parquet file sinks, each with its
 own checkpoint, so each table commits exactly once per micro-batch and resumes
 on its own after a stop. Redelivered copies of a record are dropped by a
 streaming de-duplication on the record key; its state lives in the state store
-(RocksDB when the session uses it) and is sharded over the shuffle partitions.
+(RocksDB when the session uses it), is sharded over the shuffle partitions and
+forgets keys after the redelivery window (see ``distinct_records``).
 """
 
 from __future__ import annotations
@@ -14,23 +15,25 @@ from pyspark.sql import DataFrame
 from txnwatch.operators.records import decode_messages
 from txnwatch.operators.rules import flag_fraud, fraud_only
 from txnwatch.schemas import FLAGGED_TRANSACTION, FRAUD_THRESHOLD
-from txnwatch.streaming.common import with_trigger
+from txnwatch.streaming.common import REDELIVERY_WINDOW, with_trigger
 
 
-def flagged_stream(records: DataFrame, threshold=FRAUD_THRESHOLD) -> DataFrame:
+def flagged_stream(records: DataFrame, threshold=FRAUD_THRESHOLD,
+                   redelivery_window: str | None = REDELIVERY_WINDOW) -> DataFrame:
     """Decoded, de-duplicated records with the fraud flag, in master-table layout."""
-    decoded = decode_messages(records)
+    decoded = decode_messages(records, redelivery_window)
     return flag_fraud(decoded, threshold).select(*FLAGGED_TRANSACTION.fieldNames())
 
 
 def start_archive(records: DataFrame, master_path: str, fraud_path: str, checkpoint_root: str,
-                  threshold=FRAUD_THRESHOLD, trigger: dict | None = None) -> list:
+                  threshold=FRAUD_THRESHOLD, trigger: dict | None = None,
+                  redelivery_window: str | None = REDELIVERY_WINDOW) -> list:
     """Start the two archive queries and return them.
 
     Restarting with the same paths and ``checkpoint_root`` resumes each table
     where it stopped, without losing or repeating a record.
     """
-    flagged = flagged_stream(records, threshold)
+    flagged = flagged_stream(records, threshold, redelivery_window)
     master = with_trigger(
         flagged.writeStream.format("parquet")
         .option("path", master_path)

@@ -11,20 +11,20 @@ from txnwatch.operators.serving import ALERT_FIELDS, recent_alerts
 from txnwatch.operators.spend import utc_date
 from txnwatch.operators.summaries import live_totals
 from txnwatch.schemas import FRAUD_THRESHOLD, RECENT_ALERTS, VELOCITY_LIMIT
-from txnwatch.streaming.common import latest_snapshot, snapshot_path, with_trigger
+from txnwatch.streaming.common import REDELIVERY_WINDOW, latest_snapshot, snapshot_path, with_trigger
 
 RANKED_ALERT = "rank int, txn_id string, event_time timestamp, user string, amount bigint, type string"
 
 
 def start_live_stats(records: DataFrame, out_path: str, checkpoint: str, threshold=FRAUD_THRESHOLD,
-                     trigger: dict | None = None):
+                     trigger: dict | None = None, redelivery_window: str | None = REDELIVERY_WINDOW):
     """Keep one row of totals current: all records, flagged count and volume, rate.
 
     A global streaming aggregate in complete mode: its state is four numbers,
     kept in the checkpoint across restarts. Each micro-batch overwrites the
     one-row table at ``out_path``, which makes a replayed batch harmless.
     """
-    totals = live_totals(decode_messages(records), threshold)
+    totals = live_totals(decode_messages(records, redelivery_window), threshold)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(out_path)
@@ -63,7 +63,8 @@ def read_recent_alerts(spark: SparkSession, snapshot_root: str) -> DataFrame:
     return latest_snapshot(spark, snapshot_root, RANKED_ALERT)
 
 
-def start_running_spend(records: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None):
+def start_running_spend(records: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None,
+                        redelivery_window: str | None = REDELIVERY_WINDOW):
     """Keep each customer's running spend from the topic; redelivered copies count once.
 
     Update mode emits only the customers whose total changed in a micro-batch;
@@ -71,7 +72,7 @@ def start_running_spend(records: DataFrame, out_root: str, checkpoint: str, trig
     The streaming aggregate sums partially before its shuffle, so a hot
     customer adds one row per task to the state update.
     """
-    spend = decode_messages(records).groupBy("user").agg(F.sum("amount").alias("total_spend"))
+    spend = decode_messages(records, redelivery_window).groupBy("user").agg(F.sum("amount").alias("total_spend"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
