@@ -38,11 +38,12 @@ def txn_id(topic: Column, partition: Column, offset: Column) -> Column:
 def distinct_records(records: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """One row per ``(topic, partition, offset)``; exact copies collapse to one.
 
-    A record delivered twice is an exact copy, so every column derived from it
-    is equal too. In batch, ``distinct`` over the derived columns is therefore
-    the same as keeping one row per key, and it runs as a hash aggregate; a
-    key-only ``dropDuplicates`` would keep ``first`` of each string column,
-    which Spark can only do by sorting.
+    A record delivered twice is an exact copy. In batch, ``distinct`` over the
+    key, time and payload is therefore the same as keeping one row per key,
+    and it runs as a hash aggregate; a key-only ``dropDuplicates`` would keep
+    ``first`` of the payload, which Spark can only do by sorting. The jobs
+    de-duplicate raw records before decoding them, so copies are never parsed
+    and only the decoded fields a job uses are ever computed.
 
     On a stream, the state store remembers record keys. With
     ``redelivery_window`` (such as ``"1 day"``), a key is forgotten once that
@@ -64,13 +65,18 @@ def distinct_records(records: DataFrame, redelivery_window: str | None = None) -
     )
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
-    """Attach the payload text, strict JSON document and field struct once."""
+def unique_records(raw: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """The key, time and payload of each distinct record."""
     require_columns(raw, RECORD_KEY + ["timestamp", "value"], "topic records")
+    return distinct_records(raw.select(*RECORD_KEY, "timestamp", "value"), redelivery_window)
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    """Attach the payload text, strict JSON document, fields and field types once."""
     text = P.payload_text(F.col("value"))
     fields = F.col("_fields")
     return (
-        raw.withColumn("_text", text)
+        records.withColumn("_text", text)
         .withColumn("_wrapped", P.wrapped_json(F.col("_text")))
         .withColumn("_doc", P.unwrap_json(F.col("_wrapped")))
         .withColumn("_fields", P.message_fields(F.col("_doc")))
@@ -109,14 +115,9 @@ def _decoded_columns() -> list[Column]:
     ]
 
 
-def decode_records(raw: DataFrame) -> DataFrame:
-    """Per-record decoding with the record key and time, before any de-duplication.
-
-    Streams use it to choose how to drop redelivered copies.
-    """
-    return _parsed(raw).select(
-        *[F.col(c) for c in RECORD_KEY], F.col("timestamp"), *_decoded_columns()
-    )
+def decode_records(records: DataFrame) -> DataFrame:
+    """Per-record decoding with the record key and time; no de-duplication."""
+    return _parsed(records).select(*[F.col(c) for c in RECORD_KEY], F.col("timestamp"), *_decoded_columns())
 
 
 def finish_decoded(decoded: DataFrame) -> DataFrame:
@@ -137,10 +138,8 @@ def decode_messages(raw: DataFrame, redelivery_window: str | None = None) -> Dat
     Unreadable records stay as rows with null ``user``, ``amount`` and
     ``source``; ``malformed`` marks a non-empty payload that is not a JSON
     object, or whose amount is present but is not a 64-bit JSON integer.
-    Decoding runs before the de-duplication shuffle so only the narrow typed
-    columns cross the network.
     """
-    return finish_decoded(distinct_records(decode_records(raw), redelivery_window))
+    return finish_decoded(decode_records(unique_records(raw, redelivery_window)))
 
 
 def decoded_transactions(raw: DataFrame) -> DataFrame:
@@ -200,7 +199,7 @@ def classify_messages(raw: DataFrame, threshold=FRAUD_THRESHOLD, with_line: bool
     ``with_line`` adds the verdict log line; ``with_payload`` keeps the raw
     bytes and record time for quarantine.
     """
-    parsed = _parsed(raw)
+    parsed = _parsed(unique_records(raw, redelivery_window))
     cols = [F.col(c) for c in RECORD_KEY] + _verdict_columns(threshold)
     if with_line:
         judged = F.concat(
@@ -221,7 +220,7 @@ def classify_messages(raw: DataFrame, threshold=FRAUD_THRESHOLD, with_line: bool
         ]
     if with_payload:
         cols += [F.col("timestamp"), F.col("value")]
-    judged = distinct_records(parsed.select(*cols), redelivery_window)
+    judged = parsed.select(*cols)
     out = [txn_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("txn_id"), "verdict", "reason"]
     if with_line:
         out.append("line")
@@ -248,7 +247,7 @@ def message_field_kinds(raw: DataFrame) -> DataFrame:
 
     All three are ``unreadable`` when the record is unparseable or not an object.
     """
-    parsed = _parsed(raw)
+    parsed = _parsed(unique_records(raw))
     fields = F.col("_fields")
 
     def kind(name: str) -> Column:
@@ -260,7 +259,7 @@ def message_field_kinds(raw: DataFrame) -> DataFrame:
         kind("amount").alias("amount_kind"),
         kind("source").alias("source_kind"),
     )
-    return distinct_records(profiled).select(
+    return profiled.select(
         txn_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("txn_id"),
         "user_kind",
         "amount_kind",
