@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference statement, as bags of rows."""
+"""Comparing a Spark result with the rows a DuckDB statement returns, as bags of rows."""
 
 from __future__ import annotations
 
@@ -55,4 +55,4 @@ def duck_bag(tables_dir: str, sql: str) -> Counter:
 def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     only_left = list((left - right).elements())[:limit]
     only_right = list((right - left).elements())[:limit]
-    return f"only in spark ({sum((left - right).values())}): {only_left}\nonly in reference ({sum((right - left).values())}): {only_right}"
+    return f"only in spark ({sum((left - right).values())}): {only_left}\nonly in expected ({sum((right - left).values())}): {only_right}"

@@ -13,7 +13,7 @@ from txnwatch.operators.serving import dashboard_view as side_by_side
 from txnwatch.operators.serving import report_document, report_preview as preview
 from txnwatch.operators.channels import encode_transactions
 from txnwatch.operators.transactions import distinct_transactions
-from txnwatch.plans import reference_sql as R
+from txnwatch.plans import expected_sql as R
 from txnwatch.plans.tables import archive, archive_transactions, live_transactions
 from txnwatch.plans.topic_jobs import stats_document
 from txnwatch.schemas import FRAUD_THRESHOLD, VELOCITY_LIMIT
@@ -64,10 +64,18 @@ def _written_report(spark: SparkSession, report: DataFrame, out_path: str | None
     return spark.read.schema(schema).parquet(path)
 
 
-def velocity_report(spark: SparkSession, tables_dir: str, limit=VELOCITY_LIMIT, out_path: str | None = None) -> DataFrame:
-    """Customers whose all-history spend is over the limit, written as the report that replaces the last one."""
+def velocity_report(spark: SparkSession, tables_dir: str, limit=VELOCITY_LIMIT, out_path: str | None = None,
+                    show: int = 20) -> DataFrame:
+    """Customers whose all-history spend is over the limit, written as the report that replaces the last one.
+
+    Shows up to ``show`` rows of the written report (largest totals first), as
+    read back from storage, so the preview never recomputes the report.
+    """
     report = S.over_limit(S.user_spend(archive_transactions(spark, tables_dir)), limit)
-    return _written_report(spark, report, out_path, "velocity-report")
+    written = _written_report(spark, report, out_path, "velocity-report")
+    if show:
+        preview(written, show).show(show, truncate=False)
+    return written
 
 
 def daily_velocity_report(spark: SparkSession, tables_dir: str, limit=VELOCITY_LIMIT,
@@ -88,14 +96,14 @@ def trailing_velocity_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT
 
 def report_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first n rows of the written velocity report, largest totals first."""
-    return preview(velocity_report(spark, tables_dir), n)
+    return preview(velocity_report(spark, tables_dir, show=0), n)
 
 
 def batch_report_document(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """The velocity report packed into one row; empty when no report exists."""
     path = report_path or fresh_dir(spark, "velocity-report")
     if report_path is None:
-        velocity_report(spark, tables_dir, out_path=path)
+        velocity_report(spark, tables_dir, out_path=path, show=0)
     return report_document(read_report(spark, path))
 
 
@@ -159,7 +167,7 @@ def archive_to_topic(spark: SparkSession, tables_dir: str, out_path: str | None
     return messages
 
 
-# Reference statements (DuckDB) for checking these jobs on small data.
+# Expected results stated in DuckDB SQL, for checking these jobs on small data.
 _A = R.with_ctes(R.ARCHIVE_TXNS)
 _DAY = R.utc_date_sql("event_time")
 _TRAILING = (

@@ -1,4 +1,4 @@
-"""Reference statements in DuckDB SQL for checking the jobs on small data.
+"""Expected results of the jobs, stated in DuckDB SQL, for checking them on small data.
 
 Each constant states, over the input tables registered as views under their
 own names, what one job returns. They are an independent second

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.operators import posts as P
 from txnwatch.operators.channels import encode_transactions, tag_feed_records
-from txnwatch.plans import reference_sql as R
+from txnwatch.plans import expected_sql as R
 from txnwatch.plans.tables import alert_posts, feed_records
 from txnwatch.session import fresh_dir
 from txnwatch.sinks.topic import publish_files
@@ -45,7 +45,7 @@ def channel_publish(spark: SparkSession, tables_dir: str, out_path: str | None =
     return messages
 
 
-# Reference statements (DuckDB) for checking these jobs on small data.
+# Expected results stated in DuckDB SQL, for checking these jobs on small data.
 _P = R.with_ctes(R.POSTS)
 ALERT_TOTALS_SQL = _P + (
     "SELECT CAST(coalesce(sum(coalesce(amount, 0)), 0) AS DOUBLE) AS total_volume, count(*) AS fraud_count FROM posts"

@@ -11,7 +11,7 @@ from txnwatch.operators.rules import fraud_alerts as shape_fraud_alerts
 from txnwatch.operators.serving import recent_alerts as top_recent_alerts
 from txnwatch.operators.serving import stats_document as build_stats_document
 from txnwatch.operators.summaries import channel_volume_rate as volume_rate_by_channel
-from txnwatch.plans import reference_sql as R
+from txnwatch.plans import expected_sql as R
 from txnwatch.plans.tables import decoded, live_transactions, topic_records
 from txnwatch.schemas import FRAUD_THRESHOLD, RECENT_ALERTS
 from txnwatch.session import fresh_dir
@@ -81,7 +81,7 @@ def channel_volume_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume_rate_by_channel(live_transactions(spark, tables_dir))
 
 
-# Reference statements (DuckDB) for checking these jobs on small data.
+# Expected results stated in DuckDB SQL, for checking these jobs on small data.
 _D = R.with_ctes(R.DECODED)
 DECODE_MESSAGES_SQL = _D + 'SELECT txn_id, event_time, "user", amount, source, malformed FROM decoded'
 CLASSIFY_MESSAGES_SQL = _D + "SELECT txn_id, verdict, reason FROM judged"
