@@ -97,7 +97,7 @@ def unified_spend(batch_txns: DataFrame, live_txns: DataFrame) -> DataFrame:
 
 
 def rolling_spend(txns: DataFrame, hours: float = 24, chunk_hours: float = 1,
-                  output: str = "rolling_24h_spend") -> DataFrame:
+                  output: str = "rolling_24h_spend", checkpoint: bool = True) -> DataFrame:
     """For every transaction, the same customer's spend over ``(t - hours, t]``.
 
     Transactions at exactly ``t`` (itself included) count; one exactly
@@ -113,6 +113,10 @@ def rolling_spend(txns: DataFrame, hours: float = 24, chunk_hours: float = 1,
     customer *and* chunk, so a customer who makes a third of all transactions
     is split into as many tasks as it has chunks, and only the small
     per-chunk totals are ever grouped by customer alone.
+
+    ``checkpoint`` writes the points once to the session's checkpoint folder
+    (``spark.checkpoint.dir``), so the input is scanned and de-duplicated once
+    although two branches read the points.
     """
     require_columns(txns, ["txn_id", "event_time", "user", "amount"])
     span = int(round(hours * _HOUR_MICROS))
@@ -128,20 +132,32 @@ def rolling_spend(txns: DataFrame, hours: float = 24, chunk_hours: float = 1,
         F.col("amount").isNotNull().cast("long").alias("_cnt"),
         F.struct(*[F.col(c) for c in carried]).alias("_row"),
     )
-    # Data points order before probes at the same instant: S(x) includes time x.
-    data = base.select(
-        "txn_id", "_unull", "_ukey", "_t", (F.col("_t") * 2).alias("_k"), "_amt", "_cnt", "_row",
-        F.lit(1).alias("_sign"),
+    # One pass makes both points of a transaction: the data point at t and the
+    # probe at t - hours. Data points order before probes at the same instant,
+    # because S(x) includes time x.
+    data = F.struct(
+        F.col("_t").alias("t"), (F.col("_t") * 2).alias("k"), F.col("_amt").alias("amt"),
+        F.col("_cnt").alias("cnt"), F.lit(1).alias("sign"),
     )
-    probes = base.select(
-        "txn_id", "_unull", "_ukey", (F.col("_t") - span).alias("_t"),
-        ((F.col("_t") - span) * 2 + 1).alias("_k"), F.lit(0).cast("long").alias("_amt"),
-        F.lit(0).cast("long").alias("_cnt"), F.lit(None).cast(base.schema["_row"].dataType).alias("_row"),
-        F.lit(-1).alias("_sign"),
+    probe_t = F.col("_t") - span
+    probe = F.struct(
+        probe_t.alias("t"), (probe_t * 2 + 1).alias("k"), F.lit(0).cast("long").alias("amt"),
+        F.lit(0).cast("long").alias("cnt"), F.lit(-1).alias("sign"),
     )
-    points = data.unionByName(probes, allowMissingColumns=False).withColumn(
-        "_chunk", ((F.col("_t") - F.pmod(F.col("_t"), F.lit(chunk))) / F.lit(chunk)).cast("long")
+    points = (
+        base.select("txn_id", "_unull", "_ukey", "_row", F.explode(F.array(data, probe)).alias("_p"))
+        .select(
+            "txn_id", "_unull", "_ukey",
+            F.when(F.col("_p.sign") == 1, F.col("_row")).alias("_row"),
+            F.col("_p.t").alias("_t"), F.col("_p.k").alias("_k"), F.col("_p.amt").alias("_amt"),
+            F.col("_p.cnt").alias("_cnt"), F.col("_p.sign").alias("_sign"),
+        )
+        .withColumn("_chunk", ((F.col("_t") - F.pmod(F.col("_t"), F.lit(chunk))) / F.lit(chunk)).cast("long"))
     )
+    if checkpoint:
+        # Both the running sums and the chunk totals read the points; a reliable
+        # checkpoint in the shared checkpoint folder computes them once.
+        points = points.checkpoint(eager=True)
     keys = ["_unull", "_ukey", "_chunk"]
 
     local = Window.partitionBy(*keys).orderBy("_k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
