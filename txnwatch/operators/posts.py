@@ -52,19 +52,17 @@ def alert_totals(parsed: DataFrame) -> DataFrame:
 def first_post_per_txn(parsed: DataFrame) -> DataFrame:
     """One post per non-null ``txn_id`` (earliest received, then smallest post id) and every post without one.
 
-    ``min`` over a struct ordered by ``(received_at, post_id)`` is a hash
-    aggregate with map-side partial results, so repeats collapse before the
-    shuffle and no sort is needed.
+    One pass and one shuffle on ``txn_id``: posts without an id get a per-row
+    tag so each stays its own group, and ``min`` over a struct ordered by
+    ``(received_at, post_id)`` picks the first post of each id.
     """
     cols = [c for c in parsed.columns if c not in ("received_at", "post_id", "txn_id")]
-    keyed = (
-        parsed.where(F.col("txn_id").isNotNull())
-        .groupBy("txn_id")
+    tagged = parsed.withColumn("_row", F.when(F.col("txn_id").isNull(), F.monotonically_increasing_id()))
+    return (
+        tagged.groupBy("txn_id", "_row")
         .agg(F.min(F.struct("received_at", "post_id", *cols)).alias("_p"))
         .select("txn_id", "_p.*")
     )
-    loose = parsed.where(F.col("txn_id").isNull())
-    return keyed.unionByName(loose)
 
 
 def posted_state(parsed: DataFrame, k: int = RECENT_ALERTS) -> DataFrame:
