@@ -57,6 +57,25 @@ def channel_volume_rate(txns: DataFrame, threshold=FRAUD_THRESHOLD) -> DataFrame
     )
 
 
+def channel_daily_volume(txns: DataFrame, threshold=FRAUD_THRESHOLD) -> DataFrame:
+    """Per channel and UTC day: transactions, volume, flagged count and volume, and fraud rate.
+
+    Watches each channel's traffic for sudden changes; records without a time
+    are left out.
+    """
+    require_columns(txns, ["source", "event_time", "amount"])
+    return (
+        txns.where(F.col("event_time").isNotNull())
+        .groupBy("source", utc_date(F.col("event_time")).alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total_volume"),
+            *_fraud_measures(threshold)[1:],
+        )
+        .withColumn("fraud_rate", F.col("fraud_count") / F.col("transactions"))
+    )
+
+
 def user_fraud_counts(txns: DataFrame, threshold=FRAUD_THRESHOLD) -> DataFrame:
     """Per customer: transactions, flagged count and flagged volume."""
     require_columns(txns, ["user", "amount"])

@@ -10,6 +10,7 @@ from txnwatch.operators.lateness import lateness_profile, record_lateness
 from txnwatch.operators.rules import fraud_alerts as shape_fraud_alerts
 from txnwatch.operators.serving import recent_alerts as top_recent_alerts
 from txnwatch.operators.serving import stats_document as build_stats_document
+from txnwatch.operators.summaries import channel_daily_volume as daily_volume_by_channel
 from txnwatch.operators.summaries import channel_volume_rate as volume_rate_by_channel
 from txnwatch.plans import expected_sql as R
 from txnwatch.plans.tables import decoded, live_transactions, topic_records
@@ -71,6 +72,11 @@ def stats_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_stats_document(live_transactions(spark, tables_dir))
 
 
+def channel_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and UTC day of the decoded topic: transactions, volume, flagged count and volume, rate."""
+    return daily_volume_by_channel(live_transactions(spark, tables_dir))
+
+
 def record_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: how many records arrive behind their partition's newest time, and by how much."""
     return lateness_profile(record_lateness(topic_records(spark, tables_dir)))
@@ -150,3 +156,11 @@ SELECT topic, count(*) AS records, count(*) FILTER (WHERE lateness > 0) AS late_
   max(lateness) / 3600000000.0 AS max_lateness_hours
 FROM marked GROUP BY topic
 """
+CHANNEL_DAILY_VOLUME_SQL = _D + (
+    f"SELECT source, {R.utc_date_sql('event_time')} AS event_date, count(*) AS transactions, "
+    "CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_volume, "
+    "count(*) FILTER (WHERE amount > 500) AS fraud_count, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE amount > 500), 0) AS BIGINT) AS fraud_volume, "
+    "CAST(count(*) FILTER (WHERE amount > 500) AS DOUBLE) / count(*) AS fraud_rate "
+    "FROM decoded WHERE event_time IS NOT NULL GROUP BY ALL"
+)
