@@ -50,3 +50,24 @@ def test_running_sums_never_group_by_customer_alone_over_all_rows(spark, sf001):
     assert windows
     big = [w for w in windows if "_chunk" in w]
     assert big, windows
+
+
+def test_trailing_window_prunes_date_partitions(spark, scratch):
+    import datetime as dt
+
+    from txnwatch.operators.spend import utc_date, within_window
+    from txnwatch.schemas import TRANSACTION
+    from txnwatch.sources.tables import read_master
+    from pyspark.sql import functions as F
+
+    utc = dt.timezone.utc
+    rows = [(f"t{i}", dt.datetime(2026, 11, 1 + i, 12, tzinfo=utc), "u", 10, "web") for i in range(5)]
+    table = f"{scratch}/master"
+    df = spark.createDataFrame(rows, TRANSACTION)
+    df.withColumn("event_date", utc_date(F.col("event_time"))).write.partitionBy("event_date").parquet(table)
+    master = read_master(spark, table, with_partitions=True)
+    picked = within_window(master, dt.datetime(2026, 11, 3, 13, tzinfo=utc), 24)
+    plan = physical(picked)
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert sorted(r.txn_id for r in picked.collect()) == ["t2"]
+    assert read_master(spark, table).columns == TRANSACTION.fieldNames()

@@ -63,14 +63,25 @@ def in_trailing_window(ts: Column, as_of, hours: float = 24) -> Column:
     return (ts > F.lit(start)) & (ts <= F.lit(end))
 
 
+def within_window(df: DataFrame, as_of, hours: float = 24) -> DataFrame:
+    """Rows with ``as_of - hours < event_time <= as_of``.
+
+    On a table partitioned by ``event_date`` (UTC), the matching dates are
+    added as a partition filter, so only the window's folders are listed and
+    read.
+    """
+    rows = df.where(in_trailing_window(F.col("event_time"), as_of, hours))
+    if "event_date" in df.columns:
+        end = as_utc_instant(as_of)
+        start = end - dt.timedelta(hours=hours)
+        rows = rows.where(F.col("event_date").between(F.lit(start.date()), F.lit(end.date())))
+    return rows
+
+
 def trailing_spend(txns: DataFrame, as_of, hours: float = 24) -> DataFrame:
     """Each customer's summed amount over ``(as_of - hours, as_of]``."""
     require_columns(txns, ["user", "amount", "event_time"])
-    return (
-        txns.where(in_trailing_window(F.col("event_time"), as_of, hours))
-        .groupBy(F.col("user"))
-        .agg(F.sum("amount").alias("total_daily_spend"))
-    )
+    return within_window(txns, as_of, hours).groupBy(F.col("user")).agg(F.sum("amount").alias("total_daily_spend"))
 
 
 def over_limit(spend: DataFrame, limit=VELOCITY_LIMIT, column: str = "total_daily_spend") -> DataFrame:

@@ -16,7 +16,7 @@ from txnwatch.operators.transactions import distinct_transactions
 from txnwatch.plans import expected_sql as R
 from txnwatch.plans.tables import archive, archive_transactions, live_transactions
 from txnwatch.plans.topic_jobs import stats_document
-from txnwatch.schemas import FRAUD_THRESHOLD, VELOCITY_LIMIT
+from txnwatch.schemas import FRAUD_THRESHOLD, TRANSACTION, VELOCITY_LIMIT
 from txnwatch.session import fresh_dir
 from txnwatch.sinks.files import write_report
 from txnwatch.sinks.master import upsert_by_txn
@@ -34,7 +34,8 @@ def user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master-table transactions among rows that have an event time."""
-    return distinct_transactions(archive(spark, tables_dir).where(F.col("event_time").isNotNull()))
+    rows = archive(spark, tables_dir).where(F.col("event_time").isNotNull())
+    return distinct_transactions(rows.select(*TRANSACTION.fieldNames()))
 
 
 def window_transactions(spark: SparkSession, tables_dir: str, as_of, hours: float) -> DataFrame:
@@ -43,7 +44,7 @@ def window_transactions(spark: SparkSession, tables_dir: str, as_of, hours: floa
     The time filter runs before repeats are counted, so it reaches the Parquet
     scan and a trailing report reads only the row groups of its window.
     """
-    rows = archive(spark, tables_dir).where(S.in_trailing_window(F.col("event_time"), as_of, hours))
+    rows = S.within_window(archive(spark, tables_dir), as_of, hours).select(*TRANSACTION.fieldNames())
     return distinct_transactions(rows)
 
 
@@ -114,12 +115,12 @@ def dashboard_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_transactions(spark: SparkSession, tables_dir: str, threshold=FRAUD_THRESHOLD) -> DataFrame:
     """Every master-table row with its fraud flag."""
-    return flag_fraud(archive(spark, tables_dir), threshold)
+    return flag_fraud(archive(spark, tables_dir).select(*TRANSACTION.fieldNames()), threshold)
 
 
 def fraud_transactions(spark: SparkSession, tables_dir: str, threshold=FRAUD_THRESHOLD) -> DataFrame:
     """Master-table rows whose fraud flag is true."""
-    return keep_fraud(archive(spark, tables_dir), threshold)
+    return keep_fraud(archive(spark, tables_dir).select(*TRANSACTION.fieldNames()), threshold)
 
 
 def fraud_rate(spark: SparkSession, tables_dir: str, threshold=FRAUD_THRESHOLD, denominator=None) -> DataFrame:
@@ -140,7 +141,7 @@ def user_fraud_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_24h_spend(spark: SparkSession, tables_dir: str, hours: float = 24) -> DataFrame:
     """For every transaction with an id and a time, the customer's spend over the 24 hours ending at it."""
     rows = archive(spark, tables_dir).where(F.col("txn_id").isNotNull() & F.col("event_time").isNotNull())
-    return S.rolling_spend(distinct_transactions(rows), hours=hours)
+    return S.rolling_spend(distinct_transactions(rows.select(*TRANSACTION.fieldNames())), hours=hours)
 
 
 def rolling_velocity_alerts(spark: SparkSession, tables_dir: str, limit=VELOCITY_LIMIT, hours: float = 24) -> DataFrame:
@@ -156,7 +157,7 @@ def unified_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_merge_by_txn(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert the decoded topic into a versioned copy of the master table by ``txn_id``."""
     root = table_root or fresh_dir(spark, "master-versions")
-    path = upsert_by_txn(spark, root, live_transactions(spark, tables_dir), initial=archive(spark, tables_dir))
+    path = upsert_by_txn(spark, root, live_transactions(spark, tables_dir), initial=archive(spark, tables_dir).select(*TRANSACTION.fieldNames()))
     return read_master(spark, path)
 
 

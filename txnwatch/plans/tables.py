@@ -29,13 +29,13 @@ def live_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The master table as written, every row."""
-    return read_master(spark, table_path(tables_dir, "txn_archive"))
+    """The master table as written, every row (with ``event_date`` when the table is partitioned by it)."""
+    return read_master(spark, table_path(tables_dir, "txn_archive"), with_partitions=True)
 
 
 def archive_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master table with repeated transaction ids counted once."""
-    return distinct_transactions(archive(spark, tables_dir))
+    return distinct_transactions(read_master(spark, table_path(tables_dir, "txn_archive")))
 
 
 def alert_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

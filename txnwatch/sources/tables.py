@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from txnwatch.schemas import ALERT_POST, FEED_RECORD, TRANSACTION, VELOCITY_REPORT
 
 
-def read_master(spark: SparkSession, path: str) -> DataFrame:
+def read_master(spark: SparkSession, path: str, schema=TRANSACTION, with_partitions: bool = False) -> DataFrame:
     """The master table of transactions.
 
     The schema is given rather than inferred: inference scans file footers and
     fails on an empty folder, and a fixed schema lets filters and column
-    pruning reach the Parquet scan.
+    pruning reach the Parquet scan. A table partitioned by ``event_date``
+    keeps that column when ``with_partitions`` is set, so date filters prune
+    whole folders; otherwise only the schema's columns are returned.
     """
-    return spark.read.schema(TRANSACTION).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    if with_partitions:
+        return df
+    return df.select(*schema.fieldNames())
 
 
 def read_alert_posts(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The archive job: topic to master table and fraud table.
 
 One decoded, flagged stream fans out to two Parquet file sinks, each with its
-own checkpoint, so each table commits exactly once per micro-batch and resumes
+own checkpoint and partitioned by the UTC date of the event time (so reports
+over a day or a trailing window read only their folders), so each table commits exactly once per micro-batch and resumes
 on its own after a stop. Redelivered copies of a record are dropped by a
 streaming de-duplication on the record key; its state lives in the state store
 (RocksDB when the session uses it), is sharded over the shuffle partitions and
@@ -11,18 +12,21 @@ forgets keys after the redelivery window (see ``distinct_records``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnwatch.operators.records import decode_messages
 from txnwatch.operators.rules import flag_fraud, fraud_only
+from txnwatch.operators.spend import utc_date
 from txnwatch.schemas import FLAGGED_TRANSACTION, FRAUD_THRESHOLD
 from txnwatch.streaming.common import REDELIVERY_WINDOW, with_trigger
 
 
 def flagged_stream(records: DataFrame, threshold=FRAUD_THRESHOLD,
                    redelivery_window: str | None = REDELIVERY_WINDOW) -> DataFrame:
-    """Decoded, de-duplicated records with the fraud flag, in master-table layout."""
+    """Decoded, de-duplicated records with the fraud flag, in master-table layout, plus ``event_date``."""
     decoded = decode_messages(records, redelivery_window)
-    return flag_fraud(decoded, threshold).select(*FLAGGED_TRANSACTION.fieldNames())
+    flagged = flag_fraud(decoded, threshold).select(*FLAGGED_TRANSACTION.fieldNames())
+    return flagged.withColumn("event_date", utc_date(F.col("event_time")))
 
 
 def start_archive(records: DataFrame, master_path: str, fraud_path: str, checkpoint_root: str,
@@ -38,6 +42,7 @@ def start_archive(records: DataFrame, master_path: str, fraud_path: str, checkpo
         flagged.writeStream.format("parquet")
         .option("path", master_path)
         .option("checkpointLocation", f"{checkpoint_root}/master")
+        .partitionBy("event_date")
         .outputMode("append"),
         trigger,
     )
@@ -46,6 +51,7 @@ def start_archive(records: DataFrame, master_path: str, fraud_path: str, checkpo
         .writeStream.format("parquet")
         .option("path", fraud_path)
         .option("checkpointLocation", f"{checkpoint_root}/fraud")
+        .partitionBy("event_date")
         .outputMode("append"),
         trigger,
     )
