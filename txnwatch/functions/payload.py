@@ -22,6 +22,18 @@ FIELD_STRUCT = "struct<user variant, amount variant, source variant>"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body(value)``.
+
+    The optimizer may copy an expression into every place that uses it (for
+    example when it pushes a filter on a decoded field below a
+    de-duplication). Expressions here use their inputs several times, so each
+    one binds its input as the element of a one-element array: however often
+    the whole expression is copied, each copy parses the payload once.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def payload_text(value: Column) -> Column:
     """UTF-8 text of a binary payload; null for null or invalid UTF-8 bytes."""
     return F.try_validate_utf8(value.cast("string"))
@@ -47,13 +59,8 @@ def unwrap_json(wrapped: Column) -> Column:
 
 
 def strict_json(text: Column) -> Column:
-    """Parse ``text`` as exactly one JSON value; null when it is not.
-
-    Jobs that read the result several times should materialise
-    ``wrapped_json`` in its own projection and call ``unwrap_json`` on it, so
-    the text is parsed once.
-    """
-    return unwrap_json(wrapped_json(text))
+    """Parse ``text`` as exactly one JSON value; null when it is not."""
+    return bind(wrapped_json(text), unwrap_json)
 
 
 def message_fields(doc: Column) -> Column:
@@ -85,7 +92,14 @@ def json_kind(field: Column, type_name: Column | None = None) -> Column:
     DECIMAL(p,0) with p >= 19, fractions as DECIMAL with a shorter precision or
     a scale, and exponent forms as DOUBLE.
     """
-    t = variant_type(field) if type_name is None else type_name
+    if type_name is None:
+        return bind(field, lambda f: _json_kind(f, variant_type(f)))
+    return _json_kind(field, type_name)
+
+
+def _json_kind(field: Column, type_name: Column) -> Column:
+    
+    t = type_name
     decimal_precision = F.regexp_extract(t, r"^DECIMAL\((\d+),0\)$", 1)
     wide_integer = (decimal_precision != "") & (decimal_precision.cast("int") >= 19)
     return (
@@ -103,27 +117,32 @@ def json_kind(field: Column, type_name: Column | None = None) -> Column:
 
 def integer_value(field: Column, type_name: Column | None = None) -> Column:
     """A JSON integer that fits 64 bits as BIGINT; null for anything else."""
-    t = variant_type(field) if type_name is None else type_name
-    return F.when(is_integer_type(t), F.variant_get(field, "$", "bigint"))
+    if type_name is None:
+        return bind(field, lambda f: integer_value(f, variant_type(f)))
+    return F.when(is_integer_type(type_name), F.variant_get(field, "$", "bigint"))
 
 
 def number_value(field: Column, type_name: Column | None = None) -> Column:
     """Any JSON number as DOUBLE; null for other kinds (strings are not read as numbers)."""
-    t = variant_type(field) if type_name is None else type_name
+    if type_name is None:
+        return bind(field, lambda f: number_value(f, variant_type(f)))
+    t = type_name
     is_number = is_integer_type(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
     return F.when(is_number, F.variant_get(field, "$", "double"))
 
 
 def string_or_number_text(field: Column, type_name: Column | None = None) -> Column:
     """A JSON string's exact text, or a number's text; null for other kinds."""
-    t = variant_type(field) if type_name is None else type_name
+    if type_name is None:
+        return bind(field, lambda f: string_or_number_text(f, variant_type(f)))
+    t = type_name
     keep = (t == "STRING") | is_integer_type(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
     return F.when(keep, F.variant_get(field, "$", "string"))
 
 
 def string_value(field: Column) -> Column:
     """A JSON string's text; null for every other kind."""
-    return F.when(variant_type(field) == "STRING", F.variant_get(field, "$", "string"))
+    return bind(field, lambda f: F.when(variant_type(f) == "STRING", F.variant_get(f, "$", "string")))
 
 
 def amount_or_zero(amount: Column) -> Column:

@@ -72,46 +72,40 @@ def unique_records(raw: DataFrame, redelivery_window: str | None = None) -> Data
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    """Attach the payload text, strict JSON document, fields and field types once."""
-    text = P.payload_text(F.col("value"))
-    fields = F.col("_fields")
+    """Attach the payload text, strict JSON document and message fields.
+
+    Each later expression refers to this chain once and binds what it uses
+    several times (see ``payload.bind``), so even a filter that the optimizer
+    copies below the de-duplication parses each payload only once.
+    """
     return (
-        records.withColumn("_text", text)
-        .withColumn("_wrapped", P.wrapped_json(F.col("_text")))
-        .withColumn("_doc", P.unwrap_json(F.col("_wrapped")))
+        records.withColumn("_text", P.payload_text(F.col("value")))
+        .withColumn("_doc", P.strict_json(F.col("_text")))
         .withColumn("_fields", P.message_fields(F.col("_doc")))
-        .withColumn(
-            "_types",
-            F.struct(
-                P.variant_type(fields["user"]).alias("user"),
-                P.variant_type(fields["amount"]).alias("amount"),
-                P.variant_type(fields["source"]).alias("source"),
-            ),
-        )
     )
 
 
-def _field(name: str) -> tuple[Column, Column]:
-    """A message field and its variant type, computed once per record."""
-    return F.col("_fields")[name], F.col("_types")[name]
+def _typed(field: Column, body) -> Column:
+    """``body(value, type_name)`` for a message field, evaluating the field once."""
+    return P.bind(field, lambda f: P.bind(P.variant_type(f), lambda t: body(f, t)))
 
 
 def _decoded_columns() -> list[Column]:
-    fields = F.col("_fields")
-    amount_field, amount_type = _field("amount")
-    amount = P.integer_value(amount_field, amount_type)
     non_empty = F.col("value").isNotNull() & (F.length(F.col("value")) > 0)
-    unreadable_amount = (
-        fields.isNotNull()
-        & amount_field.isNotNull()
-        & ~F.is_variant_null(amount_field)
-        & amount.isNull()
-    )
+
+    def malformed(fields: Column) -> Column:
+        unreadable_amount = _typed(
+            fields["amount"],
+            lambda a, t: a.isNotNull() & ~F.is_variant_null(a) & ~P.is_integer_type(t),
+        )
+        return (non_empty & fields.isNull()) | (fields.isNotNull() & unreadable_amount)
+
+    fields = F.col("_fields")
     return [
-        P.string_or_number_text(*_field("user")).alias("user"),
-        amount.alias("amount"),
-        P.string_or_number_text(*_field("source")).alias("source"),
-        ((non_empty & fields.isNull()) | unreadable_amount).alias("malformed"),
+        P.string_or_number_text(fields["user"]).alias("user"),
+        P.integer_value(fields["amount"]).alias("amount"),
+        P.string_or_number_text(fields["source"]).alias("source"),
+        P.bind(fields, malformed).alias("malformed"),
     ]
 
 
@@ -147,23 +141,27 @@ def decoded_transactions(raw: DataFrame) -> DataFrame:
     return decode_messages(raw).select("txn_id", "event_time", "user", "amount", "source")
 
 
-def _verdict_columns(threshold) -> list[Column]:
-    doc = F.col("_doc")
-    fields = F.col("_fields")
-    amount, amount_type = _field("amount")
-    kind = P.json_kind(amount, amount_type)
-    number = P.number_value(amount, amount_type)
-    reason = (
-        F.when(doc.isNull(), F.lit(UNPARSEABLE))
-        .when(fields.isNull(), F.lit(NOT_OBJECT))
-        .when(kind.isin("string", "array", "object"), F.lit(BAD_AMOUNT))
-    )
-    verdict = (
-        F.when(reason.isNotNull(), F.lit("SKIPPED"))
-        .when(number > F.lit(threshold), F.lit("FRAUD"))
-        .otherwise(F.lit("OK"))
-    )
-    return [verdict.alias("verdict"), reason.alias("reason")]
+def _judgement(threshold) -> Column:
+    """``struct(verdict, reason)`` from the strict JSON document, evaluated once per record."""
+
+    def skipped(reason: str) -> Column:
+        return F.struct(F.lit("SKIPPED").alias("verdict"), F.lit(reason).alias("reason"))
+
+    def from_amount(a: Column, t: Column) -> Column:
+        bad = P.json_kind(a, t).isin("string", "array", "object")
+        over = P.number_value(a, t) > F.lit(threshold)
+        return F.struct(
+            F.when(bad, F.lit("SKIPPED")).when(over, F.lit("FRAUD")).otherwise(F.lit("OK")).alias("verdict"),
+            F.when(bad, F.lit(BAD_AMOUNT)).alias("reason"),
+        )
+
+    def from_fields(f: Column) -> Column:
+        return F.when(f.isNull(), skipped(NOT_OBJECT)).otherwise(_typed(f["amount"], from_amount))
+
+    def from_doc(d: Column) -> Column:
+        return F.when(d.isNull(), skipped(UNPARSEABLE)).otherwise(P.bind(P.message_fields(d), from_fields))
+
+    return P.bind(F.col("_doc"), from_doc)
 
 
 def _printed(name: str) -> Column:
@@ -174,16 +172,19 @@ def _printed(name: str) -> Column:
     print the same from the parsed value; only fractions (``120.0``) go back to
     the message text for their written form, so the common case parses once.
     """
-    field, field_type = _field(name)
     path = f"$.{name}"
-    return (
-        F.when(field.isNull() | (field_type == "VOID"), F.lit("None"))
-        .when((field_type == "STRING") | P.is_integer_type(field_type), F.variant_get(field, "$", "string"))
-        .when(field_type == "BOOLEAN", F.when(F.variant_get(field, "$", "boolean"), "True").otherwise("False"))
-        .when(field_type.startswith("DECIMAL") | field_type.isin("DOUBLE", "FLOAT"),
-              F.get_json_object(F.col("_text"), path))
-        .otherwise(F.to_json(field))
-    )
+
+    def shown(field: Column, field_type: Column) -> Column:
+        return (
+            F.when(field.isNull() | (field_type == "VOID"), F.lit("None"))
+            .when((field_type == "STRING") | P.is_integer_type(field_type), F.variant_get(field, "$", "string"))
+            .when(field_type == "BOOLEAN", F.when(F.variant_get(field, "$", "boolean"), "True").otherwise("False"))
+            .when(field_type.startswith("DECIMAL") | field_type.isin("DOUBLE", "FLOAT"),
+                  F.get_json_object(F.col("_text"), path))
+            .otherwise(F.to_json(field))
+        )
+
+    return _typed(F.col("_fields")[name], shown)
 
 
 def classify_messages(raw: DataFrame, threshold=FRAUD_THRESHOLD, with_line: bool = False,
@@ -199,8 +200,9 @@ def classify_messages(raw: DataFrame, threshold=FRAUD_THRESHOLD, with_line: bool
     ``with_line`` adds the verdict log line; ``with_payload`` keeps the raw
     bytes and record time for quarantine.
     """
-    parsed = _parsed(unique_records(raw, redelivery_window))
-    cols = [F.col(c) for c in RECORD_KEY] + _verdict_columns(threshold)
+    parsed = _parsed(unique_records(raw, redelivery_window)).withColumn("_judged", _judgement(threshold))
+    cols = [F.col(c) for c in RECORD_KEY] + [F.col("_judged.verdict").alias("verdict"),
+                                             F.col("_judged.reason").alias("reason")]
     if with_line:
         judged = F.concat(
             F.lit("["), F.col("verdict"),
@@ -212,7 +214,7 @@ def classify_messages(raw: DataFrame, threshold=FRAUD_THRESHOLD, with_line: bool
             F.lit("[SKIPPED] Invalid message: "),
             F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")),
         )
-        parsed = parsed.select("*", *_verdict_columns(threshold))
+        parsed = parsed.select("*", F.col("_judged.verdict").alias("verdict"), F.col("_judged.reason").alias("reason"))
         cols = [F.col(c) for c in RECORD_KEY] + [
             F.col("verdict"),
             F.col("reason"),
@@ -251,7 +253,7 @@ def message_field_kinds(raw: DataFrame) -> DataFrame:
     fields = F.col("_fields")
 
     def kind(name: str) -> Column:
-        return F.when(fields.isNull(), F.lit("unreadable")).otherwise(P.json_kind(*_field(name)))
+        return F.when(fields.isNull(), F.lit("unreadable")).otherwise(P.json_kind(fields[name]))
 
     profiled = parsed.select(
         *[F.col(c) for c in RECORD_KEY],
