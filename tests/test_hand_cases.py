@@ -147,3 +147,17 @@ def test_channel_rates_add_up(spark):
     )
     rows = {r.source: (r.transactions, r.fraud_count, r.fraud_volume) for r in summaries.channel_volume_rate(df).collect()}
     assert rows == {"ATM": (1, 1, 600), "atm": (1, 0, 0)}
+
+
+def test_repeated_merge_changes_nothing(spark, scratch):
+    from txnwatch.sinks.master import current_version, upsert_by_txn
+
+    master = txns(spark, [("a", T, "u", 1), ("b", T, "v", 2), (None, T, "w", 3), (None, T, "w", 3)])
+    updates = txns(spark, [("b", T, "v", 20), ("c", T, "x", 30)])
+    upsert_by_txn(spark, f"{scratch}/m", updates, initial=master)
+    first = sorted(map(tuple, current_version(spark, f"{scratch}/m").collect()), key=str)
+    upsert_by_txn(spark, f"{scratch}/m", updates)
+    second = sorted(map(tuple, current_version(spark, f"{scratch}/m").collect()), key=str)
+    assert first == second
+    assert sorted((r[0], r[3]) for r in first if r[0]) == [("a", 1), ("b", 20), ("c", 30)]
+    assert sum(1 for r in first if r[0] is None) == 2

@@ -11,7 +11,13 @@ from txnwatch.operators.serving import ALERT_FIELDS, recent_alerts
 from txnwatch.operators.spend import utc_date
 from txnwatch.operators.summaries import live_totals
 from txnwatch.schemas import FRAUD_THRESHOLD, RECENT_ALERTS, VELOCITY_LIMIT
-from txnwatch.streaming.common import REDELIVERY_WINDOW, latest_snapshot, snapshot_path, with_trigger
+from txnwatch.streaming.common import (
+    REDELIVERY_WINDOW,
+    latest_snapshot,
+    remove_snapshot,
+    snapshot_path,
+    with_trigger,
+)
 
 RANKED_ALERT = "rank int, txn_id string, event_time timestamp, user string, amount bigint, type string"
 
@@ -42,9 +48,11 @@ def start_recent_alerts(records: DataFrame, snapshot_root: str, checkpoint: str,
     snapshot and writes snapshot ``n``. The merge reads snapshot ``n-1`` at
     most, so replaying batch ``n`` writes the same snapshot again. Arrival
     order does not matter: a late record with an old event time never
-    displaces a newer one.
+    displaces a newer one. Snapshots this run wrote before the previous one
+    are removed as it goes.
     """
     alerts = fraud_alerts(finish_decoded(decode_records(records)), threshold)
+    written: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -53,6 +61,12 @@ def start_recent_alerts(records: DataFrame, snapshot_root: str, checkpoint: str,
         fresh_top = recent_alerts(fresh, k).select(*ALERT_FIELDS)
         merged = fresh_top.unionByName(previous).dropDuplicates(["txn_id"])
         recent_alerts(merged, k).coalesce(1).write.mode("overwrite").parquet(snapshot_path(snapshot_root, batch_id))
+        # Keep this snapshot and the one before it (a replay of this batch
+        # reads it); older ones written by this run are no longer needed.
+        written.append(batch_id)
+        for old in [i for i in written if i < batch_id - 1]:
+            remove_snapshot(spark, snapshot_root, old)
+            written.remove(old)
 
     writer = alerts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return with_trigger(writer, trigger).start()
