@@ -10,9 +10,14 @@ from pyspark.sql import SparkSession
 def build_session(app_name: str = "txnwatch", master: str | None = None, **conf) -> SparkSession:
     """A session with the settings these jobs are tuned for.
 
-    Times are compared as UTC instants, AQE re-plans shuffles at run time and
-    coalesces small partitions, and streaming state lives in RocksDB so that
-    large state spills to local disk instead of the JVM heap.
+    Times are compared as UTC instants. Adaptive execution re-plans shuffles
+    at run time: it merges small shuffle partitions towards the advisory size
+    while keeping every core busy (decoding runs after the de-duplication
+    shuffle, so post-shuffle parallelism matters), splits skewed join
+    partitions, and turns a join into a broadcast only after measuring the
+    smaller side. Streaming state lives in RocksDB so
+    that large state spills to local disk instead of the JVM heap, and each
+    commit writes only the changed keys (changelog checkpointing).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,9 +26,11 @@ def build_session(app_name: str = "txnwatch", master: str | None = None, **conf)
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     settings.update(conf)
