@@ -13,6 +13,7 @@ from txnwatch.operators.summaries import live_totals
 from txnwatch.schemas import FRAUD_THRESHOLD, RECENT_ALERTS, VELOCITY_LIMIT
 from txnwatch.streaming.common import (
     REDELIVERY_WINDOW,
+    complete_snapshots,
     latest_snapshot,
     remove_snapshot,
     snapshot_path,
@@ -78,37 +79,78 @@ def read_recent_alerts(spark: SparkSession, snapshot_root: str) -> DataFrame:
 
 
 def start_running_spend(records: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None,
-                        redelivery_window: str | None = REDELIVERY_WINDOW):
+                        redelivery_window: str | None = REDELIVERY_WINDOW, compact_every: int = 100):
     """Keep each customer's running spend from the topic; redelivered copies count once.
 
     Update mode emits only the customers whose total changed in a micro-batch;
-    each batch writes those rows to its own folder (overwritten on replay).
-    The streaming aggregate sums partially before its shuffle, so a hot
-    customer adds one row per task to the state update.
+    each batch writes those rows to its own folder under ``updates/``
+    (overwritten on replay). The streaming aggregate sums partially before its
+    shuffle, so a hot customer adds one row per task to the state update.
+
+    Every ``compact_every`` batches the latest total per customer is written
+    under ``compacted/``, so readers read one compacted table plus the few
+    updates after it. Folders this run wrote that the previous compaction
+    already covers are then removed; the previous compaction itself stays, so
+    a replayed batch can rebuild its own.
     """
     spend = decode_messages(records, redelivery_window).groupBy("user").agg(F.sum("amount").alias("total_spend"))
+    updates_root, bases_root = f"{out_root}/updates", f"{out_root}/compacted"
+    written_updates: list[int] = []
+    written_bases: list[int] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            snapshot_path(out_root, batch_id)
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(snapshot_path(updates_root, batch_id))
+        written_updates.append(batch_id)
+        if not compact_every or (batch_id + 1) % compact_every:
+            return
+        latest_spend(spark, out_root, upto=batch_id).write.mode("overwrite").parquet(
+            snapshot_path(bases_root, batch_id)
         )
+        earlier = [b for b in complete_snapshots(spark, bases_root) if b < batch_id]
+        if earlier:
+            covered = earlier[-1]
+            for old in [u for u in written_updates if u <= covered]:
+                remove_snapshot(spark, updates_root, old)
+                written_updates.remove(old)
+            for old in [b for b in written_bases if b < covered]:
+                remove_snapshot(spark, bases_root, old)
+                written_bases.remove(old)
+        written_bases.append(batch_id)
 
     writer = spend.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return with_trigger(writer, trigger).start()
 
 
+def latest_spend(spark: SparkSession, out_root: str, upto: int | None = None) -> DataFrame:
+    """Each customer's newest running total, from the newest compaction and the updates after it.
+
+    ``upto`` limits the view to batches up to that id, reading only
+    compactions older than it. The newest total per customer wins
+    (``max_by`` over the batch id, a partial aggregate).
+    """
+    updates_root, bases_root = f"{out_root}/updates", f"{out_root}/compacted"
+    bases = [b for b in complete_snapshots(spark, bases_root) if upto is None or b < upto]
+    base_id = bases[-1] if bases else -1
+    updates = spark.read.schema("user string, total_spend bigint").parquet(updates_root)
+    recent = updates.where(F.col("batch") > F.lit(base_id))
+    if upto is not None:
+        recent = recent.where(F.col("batch") <= F.lit(upto))
+    parts = recent.select("user", "total_spend", F.col("batch").cast("long").alias("_version"))
+    if bases:
+        base = spark.read.schema("user string, total_spend bigint").parquet(snapshot_path(bases_root, base_id))
+        parts = parts.unionByName(base.select("user", "total_spend", F.lit(base_id).cast("long").alias("_version")))
+    return parts.groupBy("user").agg(
+        F.max_by(F.struct("total_spend"), "_version")["total_spend"].alias("total_spend")
+    )
+
+
 def read_velocity_alerts(spark: SparkSession, out_root: str, limit=VELOCITY_LIMIT) -> DataFrame:
     """Customers whose latest running spend is over the limit.
 
-    The newest total per customer wins (``max_by`` over the batch id, a
-    partial aggregate); a customer can drop back under the limit, since
-    amounts can be negative.
+    A customer can drop back under the limit, since amounts can be negative.
     """
-    updates = spark.read.schema("user string, total_spend bigint, batch_id long").parquet(out_root)
-    latest = updates.groupBy("user").agg(
-        F.max_by(F.struct("total_spend"), "batch_id")["total_spend"].alias("total_spend")
-    )
-    return latest.where(F.col("total_spend") > F.lit(limit))
+    return latest_spend(spark, out_root).where(F.col("total_spend") > F.lit(limit))
 
 
 def start_daily_velocity(records: DataFrame, out_path: str, checkpoint: str, limit=VELOCITY_LIMIT,
