@@ -15,7 +15,7 @@ from txnwatch.operators.channels import encode_transactions
 from txnwatch.operators.transactions import distinct_transactions
 from txnwatch.plans import expected_sql as R
 from txnwatch.plans.tables import archive, archive_transactions, live_transactions
-from txnwatch.plans.topic_jobs import stats_document
+from txnwatch.plans.topic_jobs import STATS_DOCUMENT_SQL, stats_document
 from txnwatch.schemas import FRAUD_THRESHOLD, TRANSACTION, VELOCITY_LIMIT
 from txnwatch.session import fresh_dir
 from txnwatch.sinks.files import write_report
@@ -247,3 +247,19 @@ ARCHIVE_TO_TOPIC_SQL = _A + (
     "FROM archive_txns"
 )
 ROLLING_VELOCITY_ALERTS_SQL = "SELECT * FROM (" + ROLLING_24H_SPEND_SQL + ") WHERE rolling_24h_spend > 5000"
+
+
+def _money_sql(x: str, grouped: bool = True) -> str:
+    digits = f"format('{{:,}}', abs({x}))" if grouped else f"CAST(abs({x}) AS VARCHAR)"
+    return f"CASE WHEN {x} IS NULL THEN NULL ELSE (CASE WHEN {x} < 0 THEN '-' ELSE '' END) || '$' || {digits} END"
+
+
+DASHBOARD_VIEW_SQL = (
+    f"SELECT {_money_sql('s.summary.total_volume')} AS total_volume_text, "
+    "s.summary.fraud_rate AS fraud_rate, s.summary.fraud_count AS fraud_count, "
+    f"list_transform(s.recent_fraud, lambda e: {{'user': e.user, 'amount_text': {_money_sql('e.amount', False)}}}) "
+    "AS recent_fraud, "
+    f"list_transform(r.alerts, lambda e: {{'user': e.user, 'total_text': {_money_sql('e.total_daily_spend')}}}) "
+    "AS velocity_alerts "
+    "FROM (" + STATS_DOCUMENT_SQL + ") s, (" + BATCH_REPORT_DOCUMENT_SQL + ") r"
+)
