@@ -25,8 +25,10 @@ def merge_by_txn(master: DataFrame, updates: DataFrame) -> DataFrame:
     ids are shuffled against the updates; when the updates are small, adaptive
     execution turns the anti join into a broadcast after measuring them.
     """
-    kept = distinct_transactions(master.select(*_COLUMNS)).join(
-        updates.select("txn_id"), on="txn_id", how="left_anti"
+    # The anti join runs first: its output is already partitioned by txn_id,
+    # which the de-duplication then reuses instead of shuffling the master again.
+    kept = distinct_transactions(
+        master.select(*_COLUMNS).join(updates.select("txn_id"), on="txn_id", how="left_anti")
     )
     return updates.select(*_COLUMNS).unionByName(kept.select(*_COLUMNS))
 
