@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions import payload as P
 from txnwatch.functions.formats import percent_text
-from txnwatch.operators.serving import one_row
+from txnwatch.operators.serving import side_by_side
 from txnwatch.schemas import RECENT_ALERTS, require_columns
 
 POST_FIELDS = "struct<txn_id variant, event_time variant, user variant, amount variant, type variant>"
@@ -92,6 +92,4 @@ def posted_state(parsed: DataFrame, k: int = RECENT_ALERTS) -> DataFrame:
             "_a", lambda e: F.struct(e["user"].alias("user"), e["amount"].alias("amount"), e["type"].alias("type"))
         ).alias("recent_fraud")
     )
-    left = totals.withColumn("recent_fraud", F.lit(None).cast(recent.schema["recent_fraud"].dataType))
-    right = recent.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in totals.schema.fields], "recent_fraud")
-    return one_row(left.unionByName(right)).select("total_volume", "fraud_count", "fraud_rate", "recent_fraud")
+    return side_by_side(totals, recent)

@@ -60,21 +60,29 @@ def stats_document(txns: DataFrame, threshold=FRAUD_THRESHOLD, k: int = RECENT_A
             percent_text(F.col("fraud_count"), F.col("n")).alias("fraud_rate"),
             "fraud_count",
         ).alias("summary"),
-        F.lit(None).cast("array<struct<txn_id:string,event_time:timestamp,user:string,amount:bigint,type:string>>")
-        .alias("recent_fraud"),
     )
     recent = _ranked_array(recent_alerts(fraud_alerts(txns, threshold), k), ALERT_FIELDS, "recent_fraud")
-    recent = recent.select(F.lit(None).cast(summary.schema["summary"].dataType).alias("summary"), "recent_fraud")
-    return one_row(summary.unionByName(recent))
+    return side_by_side(summary, recent)
 
 
-def one_row(parts: DataFrame) -> DataFrame:
-    """Merge one-row frames whose columns are each filled in exactly one part.
+def side_by_side(*parts: DataFrame) -> DataFrame:
+    """One row holding the columns of several one-row frames, with no key between them.
 
-    Used instead of a join when results with no key between them sit side by
-    side: a union of a few rows and one global aggregate.
+    Each part is padded with typed nulls for the others' columns, the parts
+    are stacked, and one global aggregate keeps each column's non-null value:
+    a union of a few rows instead of a join.
     """
-    return parts.agg(*[F.first(c, ignorenulls=True).alias(c) for c in parts.columns])
+    fields = [f for part in parts for f in part.schema.fields]
+    padded = [
+        part.select(*[
+            F.col(f.name) if f.name in part.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields
+        ])
+        for part in parts
+    ]
+    stacked = padded[0]
+    for part in padded[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.agg(*[F.first(f.name, ignorenulls=True).alias(f.name) for f in fields])
 
 
 def report_document(report: DataFrame) -> DataFrame:
@@ -113,10 +121,7 @@ def dashboard_view(stats_doc: DataFrame, report_doc: DataFrame) -> DataFrame:
             lambda e: F.struct(e["user"].alias("user"), money_text(e["total_daily_spend"]).alias("total_text")),
         ).alias("velocity_alerts")
     )
-    live = live.withColumn("velocity_alerts", F.lit(None).cast(report.schema["velocity_alerts"].dataType))
-    report = report.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in live.schema.fields[:-1]],
-                           "velocity_alerts")
-    return one_row(live.unionByName(report))
+    return side_by_side(live, report)
 
 
 def report_preview(report: DataFrame, n: int = 20) -> DataFrame:
