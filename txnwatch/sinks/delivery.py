@@ -61,11 +61,23 @@ class HttpSender(Sender):
                 raise OSError(f"receiver answered {response.status}")
 
 
+def _filesystem(path: str):
+    """A pyarrow filesystem and path for a local path or a URI (``file:``, ``hdfs://``, ``s3://``, ...)."""
+    from pyarrow import fs
+
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = path[len("file:"):]
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)
+
+
 class DirectorySender(Sender):
     """Appends each body as one line to a file per task attempt in a shared folder.
 
     A file receiver for pipelines that hand alerts to another system by files,
-    and for testing delivery without a server.
+    and for testing delivery without a server. The folder may be a local path
+    or a URI that pyarrow can write to (HDFS, S3, ...).
     """
 
     def __init__(self, path: str):
@@ -73,13 +85,13 @@ class DirectorySender(Sender):
         self._handle = None
 
     def open(self, partition_id: int, epoch_id: int) -> None:
-        os.makedirs(self.path, exist_ok=True)
+        filesystem, root = _filesystem(self.path)
+        filesystem.create_dir(root, recursive=True)
         name = f"epoch-{epoch_id:012d}-part-{partition_id:05d}-{uuid.uuid4().hex[:8]}.jsonl"
-        self._handle = open(os.path.join(self.path, name), "a", encoding="utf-8")
+        self._handle = filesystem.open_output_stream(f"{root.rstrip('/')}/{name}")
 
     def send(self, body: str) -> None:
-        self._handle.write(body + "\n")
-        self._handle.flush()
+        self._handle.write((body + "\n").encode("utf-8"))
 
     def close(self) -> None:
         if self._handle is not None:
