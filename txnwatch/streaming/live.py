@@ -58,9 +58,11 @@ def start_recent_alerts(records: DataFrame, snapshot_root: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = latest_snapshot(spark, snapshot_root, RANKED_ALERT, before=batch_id).select(*ALERT_FIELDS)
-        fresh = batch.dropDuplicates(["txn_id"]).select(*ALERT_FIELDS)
+        # Copies of a record give identical alerts, so distinct rows are distinct
+        # records; distinct() is a hash aggregate where a key-only de-duplication sorts.
+        fresh = batch.select(*ALERT_FIELDS).distinct()
         fresh_top = recent_alerts(fresh, k).select(*ALERT_FIELDS)
-        merged = fresh_top.unionByName(previous).dropDuplicates(["txn_id"])
+        merged = fresh_top.unionByName(previous).distinct()
         recent_alerts(merged, k).coalesce(1).write.mode("overwrite").parquet(snapshot_path(snapshot_root, batch_id))
         # Keep this snapshot and the one before it (a replay of this batch
         # reads it); older ones written by this run are no longer needed.
