@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.session import fresh_dir
+from txnwatch.llm.tables import kept, small_enough
 
 
 class SecretRule(NamedTuple):
@@ -160,12 +160,8 @@ def scan_secrets(docs: DataFrame, rules: list[SecretRule] = RULES, max_broadcast
     first. Up to ``max_broadcast`` of them go to every executor, and no text is
     shuffled; a longer list is joined by its key.
     """
-    spark = docs.sparkSession
-    listed_at = fresh_dir(spark, "secret-candidates")
-    candidates(docs, rules).write.parquet(listed_at)
-    listed = spark.read.parquet(listed_at).select(F.col("row_key").alias("_row_key"), F.col("rules").alias("_rules"))
-    if listed.count() <= max_broadcast:
-        listed = F.broadcast(listed)
+    listed = candidates(docs, rules).select(F.col("row_key").alias("_row_key"), F.col("rules").alias("_rules"))
+    listed = small_enough(kept(listed, "secret-candidates"), max_broadcast)
     text = F.coalesce("text", F.lit(""))
     found = []
     for order, rule in enumerate(rules):

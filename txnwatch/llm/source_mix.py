@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnwatch.llm.words import WORD
-from txnwatch.session import fresh_dir
+from txnwatch.llm.tables import kept, small_enough
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -128,15 +128,9 @@ def mix_sources(
     docs: DataFrame, weights=WEIGHTS, most: float = 3.0, block_docs: int = 2000, seed: int = 0
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``."""
-    spark = docs.sparkSession
-    sized_at = fresh_dir(spark, "mix-sizes")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    docs.select("doc_id", "source", size.alias("size")).write.parquet(sized_at)
-    sized = spark.read.parquet(sized_at)
-
-    sources_at = fresh_dir(spark, "mix-sources")
-    source_targets(sized, weights, most).write.parquet(sources_at)
-    sources = spark.read.parquet(sources_at).withColumnRenamed("source", "of_source")
+    sized = kept(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    sources = kept(source_targets(sized, weights, most), "mix-sources").withColumnRenamed("source", "of_source")
     share = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     undecided = (
         sized.join(sources, F.col("source").eqNullSafe(F.col("of_source")))
@@ -150,13 +144,8 @@ def mix_sources(
     while True:
         blocks, last = -(-most_docs // block_docs), most_docs <= block_docs
         block = F.pmod("doc_hash", F.ceil(F.col("source_docs") / block_docs)) if not last else F.lit(0)
-        drawn_at = fresh_dir(spark, "mix-draw")
-        (
-            undecided.groupBy("source", block.alias("block"))
-            .applyInArrow(_draw_of(seed, last), schema)
-            .write.parquet(drawn_at)
-        )
-        drawn = spark.read.parquet(drawn_at)
+        blocked = undecided.groupBy("source", block.alias("block"))
+        drawn = kept(blocked.applyInArrow(_draw_of(seed, last), schema), "mix-draw")
         open_ = F.col("chance").between(1e-12, 1 - 1e-12)
         decided.append(drawn.where(~open_))
         if last:
@@ -170,6 +159,18 @@ def mix_sources(
     return taken.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
+def repeat_mixed(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it, which can be never.
+
+    Rows that share a ``doc_id`` are all taken as often as the most taken of them.
+    """
+    mixed = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    mixed = small_enough(kept(mixed.where("_copies > 0"), "mix-copies"))
+    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
+    joined = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return joined.withColumn("_copies", times).select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents: how many words each one gives to its source's target."""
     mixed = mix_sources(spark.read.parquet(f"{tables_dir}/documents.parquet"))
