@@ -61,7 +61,7 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
-}
+}
 
 
 def normalised(text: Column) -> Column:

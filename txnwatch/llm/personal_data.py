@@ -224,7 +224,7 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, batch: int = 256) ->
                     span for span in tagged
                     if passes(KINDS[span[1]], text[span[0] : span[2]])
                     and all(span[2] <= start or end <= span[0] for start, _, end in base)
-                ]
+                ]
                 n = [sum(k == i for _, k, _ in base) for i in range(len(KINDS))]
                 digest = hashlib.sha256(span_list(base).encode()).hexdigest()
                 rows.append((*n, digest, span_list(sorted(base + extra))))

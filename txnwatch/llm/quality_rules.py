@@ -26,12 +26,12 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_distinct_words", "n_upper", "n_digits", "n_marks",
-]
+]
 #: Per feature of the trees, the direction in which the score may move.
 MONOTONE = {
     "words": 0, "word_length": 0, "symbols": -1, "repeated_lines": -1, "repeated_words": -1,
     "distinct_words": 0, "upper": 0, "digits": 0, "marks": 0,
-}
+}
 _SPACES = " \t\n\r\x0b\x0c"
 _UPPER = bytes(range(65, 91))
 _DIGITS = b"0123456789"
@@ -87,7 +87,7 @@ def features(counts: pd.DataFrame) -> np.ndarray:
         counts["n_symbols"] / chars, counts["n_dup_lines"] / lines, counts["n_repeat_words"] / words,
         counts["n_distinct_words"] / words, counts["n_upper"] / chars, counts["n_digits"] / chars,
         counts["n_marks"] / chars,
-    ]
+    ]
     return np.column_stack([np.log(words), chars / words, *shares])
 
 

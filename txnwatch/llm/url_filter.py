@@ -45,7 +45,7 @@ PATTERN_RULES = [
         "^casino^", "^free-bets^", "^poker^", "^cheap-pills^", "^viagra^", "^adult^",
         "^ads^", "^adserver^", "^banner^*^click^", "*-casino-*",
     )
-]
+]
 _HOST = r"(?s)^.*?://([^/?#]*)"
 _PATH = r"(?s)^.*?://[^/?#]*([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -105,7 +105,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
             F.lit(token).cast("string").alias("token"), F.lit(rule.is_host).alias("is_host"),
             F.lit(len(rule.text)).alias("length"), F.lit(rule.text).alias("text"),
             F.lit(rule.verdict).alias("verdict"), F.lit(rule_regex(rule)).alias("regex"),
-        )
+        )
 
     kind = "array<struct<token string, is_host boolean, length int, text string, verdict string, regex string>>"
     nothing = F.array().cast(kind)
@@ -132,7 +132,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
             F.when(~best.is_host, best.text).alias("pattern"),
             F.coalesce(best.verdict, F.lit("allow")).alias("verdict"),
         ),
-    )
+    )
 
 
 def _rank(entry: Column) -> Column:
