@@ -20,8 +20,7 @@ def percent_text(numerator: Column, denominator: Column) -> Column:
     """
     n = numerator.cast("long")
     d = denominator.cast("long")
-    tenths = (F.lit(2000) * n + d).cast("decimal(38,0)") / (F.lit(2) * d)
-    tenths = F.floor(tenths).cast("long")
+    tenths = F.call_function("div", F.lit(2000) * n + d, F.lit(2) * d)
     text = F.concat(
         (tenths / 10).cast("long").cast("string"),
         F.lit("."),

@@ -45,9 +45,13 @@ def wrapped_json(text: Column) -> Column:
     ``try_parse_json`` already rejects byte-order marks, single quotes, NaN and
     truncated text, but it stops after the first value and ignores what
     follows. Inside an array with a trailing sentinel, trailing text becomes
-    either a syntax error or an extra element before the sentinel.
+    either a syntax error or an extra element before the sentinel. Text that
+    closes the array itself, such as ``{},0] junk``, needs a ``]``; texts with
+    one must be valid as a field of an object too, where that is an error.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"z":0}')))
+    whole = ~F.contains(text, F.lit("]")) | (F.try_variant_get(in_object, "$.z", "int") == 0)
+    return F.when(whole, F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
 
 
 def unwrap_json(wrapped: Column) -> Column:
@@ -131,13 +135,36 @@ def number_value(field: Column, type_name: Column | None = None) -> Column:
     return F.when(is_number, F.variant_get(field, "$", "double"))
 
 
-def string_or_number_text(field: Column, type_name: Column | None = None) -> Column:
-    """A JSON string's exact text, or a number's text; null for other kinds."""
+def is_fraction_type(type_name: Column) -> Column:
+    """True for the variant types of numbers that aren't 64-bit integers."""
+    return type_name.startswith("DECIMAL") | type_name.isin("DOUBLE", "FLOAT")
+
+
+def written_number(field: Column, text: Column, name: str) -> Column:
+    """A top-level number as its message writes it (``7.50``, ``1e3``), which parsing doesn't keep.
+
+    Of the numbers that follow a key of that name anywhere in the text, the last one
+    with the parsed value; the parsed value's own text when the key is written with
+    escapes.
+    """
+    value = F.variant_get(field, "$", "double")
+    pattern = F.lit(rf'"{name}"[\x20\t\r\n]*:[\x20\t\r\n]*(-?[0-9][0-9.eE+-]*)')
+    same = F.filter(F.regexp_extract_all(text, pattern, F.lit(1)), lambda n: n.try_cast("double") == value)
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), F.variant_get(field, "$", "string"))
+
+
+def string_or_number_text(field: Column, type_name: Column | None = None, text: Column | None = None,
+                          name: str = "") -> Column:
+    """A JSON string's exact text, or a number's text; null for other kinds.
+
+    With the message ``text`` and the field's ``name``, fractions are as written.
+    """
     if type_name is None:
-        return bind(field, lambda f: string_or_number_text(f, variant_type(f)))
+        return bind(field, lambda f: bind(variant_type(f), lambda t: string_or_number_text(f, t, text, name)))
     t = type_name
-    keep = (t == "STRING") | is_integer_type(t) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    return F.when(keep, F.variant_get(field, "$", "string"))
+    as_read = F.variant_get(field, "$", "string")
+    fraction = as_read if text is None else written_number(field, text, name)
+    return F.when((t == "STRING") | is_integer_type(t), as_read).when(is_fraction_type(t), fraction)
 
 
 def string_value(field: Column) -> Column:

@@ -32,8 +32,9 @@ def tag_feed_records(records: DataFrame) -> DataFrame:
 
 
 def encode_transactions(df: DataFrame, id_column: str) -> DataFrame:
-    """``(id, value)`` where value is the compact JSON transaction message."""
+    """``(id, value)`` and the event time if there is one; value is the compact JSON transaction message."""
     require_columns(df, [id_column, "user", "amount", "source"])
+    times = [c for c in ("event_time",) if c in df.columns]
     return df.select(
-        id_column, transaction_json(F.col("user"), F.col("amount"), F.col("source")).alias("value")
+        id_column, *times, transaction_json(F.col("user"), F.col("amount"), F.col("source")).alias("value")
     )

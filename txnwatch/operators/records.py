@@ -76,8 +76,10 @@ def _parsed(records: DataFrame) -> DataFrame:
 
     Each later expression refers to this chain once and binds what it uses
     several times (see ``payload.bind``), so even a filter that the optimizer
-    copies below the de-duplication parses each payload only once.
+    copies below the de-duplication parses each payload only once. Repeated keys
+    are valid JSON, so the session is set to accept them; the last one counts.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
         records.withColumn("_text", P.payload_text(F.col("value")))
         .withColumn("_doc", P.strict_json(F.col("_text")))
@@ -102,9 +104,9 @@ def _decoded_columns() -> list[Column]:
 
     fields = F.col("_fields")
     return [
-        P.string_or_number_text(fields["user"]).alias("user"),
+        P.string_or_number_text(fields["user"], text=F.col("_text"), name="user").alias("user"),
         P.integer_value(fields["amount"]).alias("amount"),
-        P.string_or_number_text(fields["source"]).alias("source"),
+        P.string_or_number_text(fields["source"], text=F.col("_text"), name="source").alias("source"),
         P.bind(fields, malformed).alias("malformed"),
     ]
 
@@ -172,15 +174,12 @@ def _printed(name: str) -> Column:
     print the same from the parsed value; only fractions (``120.0``) go back to
     the message text for their written form, so the common case parses once.
     """
-    path = f"$.{name}"
-
     def shown(field: Column, field_type: Column) -> Column:
         return (
             F.when(field.isNull() | (field_type == "VOID"), F.lit("None"))
             .when((field_type == "STRING") | P.is_integer_type(field_type), F.variant_get(field, "$", "string"))
             .when(field_type == "BOOLEAN", F.when(F.variant_get(field, "$", "boolean"), "True").otherwise("False"))
-            .when(field_type.startswith("DECIMAL") | field_type.isin("DOUBLE", "FLOAT"),
-                  F.get_json_object(F.col("_text"), path))
+            .when(P.is_fraction_type(field_type), P.written_number(field, F.col("_text"), name))
             .otherwise(F.to_json(field))
         )
 

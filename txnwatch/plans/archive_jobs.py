@@ -164,8 +164,8 @@ def archive_merge_by_txn(spark: SparkSession, tables_dir: str, table_root: str |
 def archive_to_topic(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Republish master-table transactions as JSON messages with no key."""
     messages = encode_transactions(archive_transactions(spark, tables_dir), "txn_id")
-    publish_files(messages, out_path or fresh_dir(spark, "republished"))
-    return messages
+    written = publish_files(messages, out_path or fresh_dir(spark, "republished"))
+    return written.select("txn_id", F.col("value").cast("string").alias("value"))
 
 
 # Expected results stated in DuckDB SQL, for checking these jobs on small data.

@@ -41,8 +41,8 @@ def merge_channel_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_publish(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Encode each channel record as a JSON transaction message and publish it without a key."""
     messages = encode_transactions(merge_channel_feeds(spark, tables_dir), "record_id")
-    publish_files(messages, out_path or fresh_dir(spark, "published"))
-    return messages
+    written = publish_files(messages, out_path or fresh_dir(spark, "published"))
+    return written.select("record_id", F.col("value").cast("string").alias("value"))
 
 
 # Expected results stated in DuckDB SQL, for checking these jobs on small data.

@@ -25,12 +25,13 @@ def merge_by_txn(master: DataFrame, updates: DataFrame) -> DataFrame:
     ids are shuffled against the updates; when the updates are small, adaptive
     execution turns the anti join into a broadcast after measuring them.
     """
+    # Rows without an id stay out of the join, which would send them all to one task.
     # The anti join runs first: its output is already partitioned by txn_id,
     # which the de-duplication then reuses instead of shuffling the master again.
-    kept = distinct_transactions(
-        master.select(*_COLUMNS).join(updates.select("txn_id"), on="txn_id", how="left_anti")
-    )
-    return updates.select(*_COLUMNS).unionByName(kept.select(*_COLUMNS))
+    master = master.select(*_COLUMNS)
+    named = master.where("txn_id is not null").join(updates.select("txn_id"), on="txn_id", how="left_anti")
+    kept = distinct_transactions(named).select(*_COLUMNS)
+    return updates.select(*_COLUMNS).unionByName(kept).unionByName(master.where("txn_id is null"))
 
 
 def current_version(spark: SparkSession, table_root: str) -> DataFrame | None:

@@ -2,7 +2,7 @@
 
 Messages are written without a key, so the topic spreads them over its
 partitions. Kafka needs the ``spark-sql-kafka-0-10`` package; a folder of
-Parquet files with the value column serves as a file transport.
+Parquet files in the layout of topic records serves as a file transport.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnwatch.schemas import TOPIC_RECORD
+
 
 def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     """Write each ``value`` to a Kafka topic with no key."""
@@ -22,10 +24,31 @@ def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     )
 
 
-def publish_files(messages: DataFrame, path: str) -> None:
-    """Append each ``value`` as UTF-8 bytes with a null key to a folder of message files."""
+def publish_files(messages: DataFrame, path: str, topic: str = "transactions") -> DataFrame:
+    """Append messages to a folder of topic records, and return the written rows.
+
+    Every message gets a place in the topic: a partition, an offset that no other
+    message of the folder has, and a record time, which is its ``event_time`` or else
+    the time of writing. So the topic readers can read the folder back, also after
+    several publishes. Other columns of ``messages`` are kept beside the record.
+    """
+    spark = messages.sparkSession
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    first = 0
+    if files.exists(hadoop_path):
+        first = (spark.read.schema(TOPIC_RECORD).parquet(path).agg(F.max("offset")).first()[0] or -1) + 1
+    partition = F.spark_partition_id()
+    known = F.col("event_time") if "event_time" in messages.columns else F.lit(None)
     (
-        messages.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        messages.withColumn("topic", F.lit(topic))
+        .withColumn("partition", partition)
+        .withColumn("offset", F.lit(first) + F.monotonically_increasing_id() - F.shiftleft(partition.cast("long"), 33))
+        .withColumn("timestamp", F.coalesce(known, F.current_timestamp()))
+        .withColumn("timestampType", F.lit(0))
+        .withColumn("key", F.lit(None).cast("binary"))
+        .withColumn("value", F.col("value").cast("binary"))
         .write.mode("append")
         .parquet(path)
     )
+    return spark.read.parquet(path).where(F.col("offset") >= first)

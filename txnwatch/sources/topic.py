@@ -22,7 +22,6 @@ def _kafka_reader(reader, servers: str, topic: str, starting: str, options: dict
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
@@ -47,15 +46,17 @@ def read_topic_kafka(spark: SparkSession, servers: str, topic: str, starting: st
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records as a stream from Parquet files.
 
-    ``path`` is a folder of record files, or a single file; a file is watched
-    through its folder with a name filter, because a file stream source needs
-    a folder. A stream always starts from the oldest file, then resumes from
-    its checkpoint.
+    ``path`` is a folder of record files, whatever its name, or a single file; a
+    file is watched through its folder with a name filter, because a file stream
+    source needs a folder. A stream always starts from the oldest file, then
+    resumes from its checkpoint.
     """
     reader = spark.readStream.schema(TOPIC_RECORD).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.getFileStatus(hadoop_path).isDirectory():
         folder, name = os.path.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
         path = folder

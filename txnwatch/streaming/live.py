@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators.records import decode_messages, decode_records, finish_decoded
+from txnwatch.operators.records import decode_messages, decode_records, finish_decoded, unique_records
 from txnwatch.operators.rules import fraud_alerts
 from txnwatch.operators.serving import ALERT_FIELDS, recent_alerts
 from txnwatch.operators.spend import utc_date
@@ -20,6 +20,7 @@ from txnwatch.streaming.common import (
     with_trigger,
 )
 
+LIVE_TOTALS = "transactions bigint, fraud_count bigint, total_volume bigint, fraud_rate double"
 RANKED_ALERT = "rank int, txn_id string, event_time timestamp, user string, amount bigint, type string"
 
 
@@ -28,18 +29,33 @@ def start_live_stats(records: DataFrame, out_path: str, checkpoint: str, thresho
     """Keep one row of totals current: all records, flagged count and volume, rate.
 
     A global streaming aggregate in complete mode: its state is four numbers,
-    kept in the checkpoint across restarts. Each micro-batch overwrites the
-    one-row table at ``out_path``, which makes a replayed batch harmless.
+    kept in the checkpoint across restarts. Each micro-batch writes a snapshot
+    of its own below ``out_path``, so readers always find a whole one and a
+    replayed batch replaces only its own.
     """
     totals = live_totals(decode_messages(records, redelivery_window), threshold)
+    written: list[int] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        batch.coalesce(1).write.mode("overwrite").parquet(snapshot_path(out_path, batch_id))
+        written.append(batch_id)
+        for old in [i for i in written if i < batch_id - 1]:
+            remove_snapshot(batch.sparkSession, out_path, old)
+            written.remove(old)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return with_trigger(writer, trigger).start()
 
 
+def read_live_stats(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest totals; zeros and a null rate before the first record."""
+    newest = latest_snapshot(spark, out_path, LIVE_TOTALS)
+    return newest.groupBy().agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in ("transactions", "fraud_count", "total_volume")],
+        F.max("fraud_rate").alias("fraud_rate"),
+    )
+
+
 def start_recent_alerts(records: DataFrame, snapshot_root: str, checkpoint: str, k: int = RECENT_ALERTS,
                         threshold=FRAUD_THRESHOLD, trigger: dict | None = None):
     """Keep the k newest fraud alerts current, writing a snapshot after every micro-batch.
@@ -134,6 +150,8 @@ def latest_spend(spark: SparkSession, out_root: str, upto: int | None = None) ->
     updates_root, bases_root = f"{out_root}/updates", f"{out_root}/compacted"
     bases = [b for b in complete_snapshots(spark, bases_root) if upto is None or b < upto]
     base_id = bases[-1] if bases else -1
+    if not complete_snapshots(spark, updates_root):
+        return spark.createDataFrame([], "user string, total_spend bigint")
     updates = spark.read.schema("user string, total_spend bigint").parquet(updates_root)
     recent = updates.where(F.col("batch") > F.lit(base_id))
     if upto is not None:
@@ -155,28 +173,43 @@ def read_velocity_alerts(spark: SparkSession, out_root: str, limit=VELOCITY_LIMI
     return latest_spend(spark, out_root).where(F.col("total_spend") > F.lit(limit))
 
 
-def start_daily_velocity(records: DataFrame, out_path: str, checkpoint: str, limit=VELOCITY_LIMIT,
-                         lateness: str = "1 day", trigger: dict | None = None):
-    """Per customer and UTC day, spend over the limit, emitted once the day closes.
+def start_daily_velocity(records: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None,
+                         redelivery_window: str | None = REDELIVERY_WINDOW):
+    """Keep each customer's spend per UTC day, and how far each topic partition has come.
+
+    Each micro-batch adds its own sums under ``sums/`` and the newest record time
+    per partition under ``progress/``, overwritten on replay. No record is dropped as
+    late, so the totals don't depend on how records are split into micro-batches.
+    """
+    distinct = decode_records(unique_records(records, redelivery_window))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("user", utc_date(F.col("timestamp")).alias("event_date")).agg(
+            F.sum("amount").alias("spend")
+        ).write.mode("overwrite").parquet(snapshot_path(f"{out_root}/sums", batch_id))
+        batch.groupBy("topic", "partition").agg(F.max("timestamp").alias("newest")).write.mode("overwrite").parquet(
+            snapshot_path(f"{out_root}/progress", batch_id)
+        )
+
+    writer = distinct.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return with_trigger(writer, trigger).start()
 
-    The watermark trails the newest event time by ``lateness``; a day's total
-    is final, and written, when the watermark passes the day's end. Copies of
-    a record share its time, so de-duplicating on (record key, time) under the
-    same watermark keeps the de-duplication state bounded too. Records later
-    than the allowance are not counted.
+
+def read_daily_velocity(spark: SparkSession, out_root: str, limit=VELOCITY_LIMIT, lateness: str = "1 day") -> DataFrame:
+    """Customer-days over the limit, for the days that are closed.
+
+    A day closes when every topic partition has passed its end by ``lateness``.
+    Records that come later still count: they correct the day's total at the
+    next read.
     """
-    decoded = decode_records(records).withWatermark("timestamp", lateness)
-    distinct = decoded.dropDuplicates(["topic", "partition", "offset", "timestamp"])
-    daily = (
-        distinct.groupBy(F.col("user"), F.window("timestamp", "1 day").alias("day"))
-        .agg(F.sum("amount").alias("total_daily_spend"))
+    if not complete_snapshots(spark, f"{out_root}/progress"):
+        return spark.createDataFrame([], "user string, event_date date, total_daily_spend bigint")
+    newest = spark.read.parquet(f"{out_root}/progress").groupBy("topic", "partition").agg(F.max("newest").alias("newest"))
+    passed = newest.agg((F.min("newest") - F.expr(f"INTERVAL {lateness}")).alias("passed")).first()["passed"]
+    closed = utc_date(F.lit(passed))
+    sums = spark.read.parquet(f"{out_root}/sums").where(F.col("event_date") < closed)
+    return (
+        sums.groupBy("user", "event_date")
+        .agg(F.sum("spend").alias("total_daily_spend"))
         .where(F.col("total_daily_spend") > F.lit(limit))
-        .select("user", utc_date(F.col("day.start")).alias("event_date"), "total_daily_spend")
     )
-    writer = (
-        daily.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return with_trigger(writer, trigger).start()
