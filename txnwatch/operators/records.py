@@ -138,6 +138,34 @@ def decode_messages(raw: DataFrame, redelivery_window: str | None = None) -> Dat
     return finish_decoded(decode_records(unique_records(raw, redelivery_window)))
 
 
+def decode_legacy_messages(raw: DataFrame, topic: str = "card-payments-legacy") -> DataFrame:
+    """Transactions from a topic whose messages name their fields ``User``, ``Amount`` and ``Source``.
+
+    One row per distinct record, with the columns of ``decode_messages``. The amount
+    is a JSON integer or a text of whole dollars such as ``"35.00"``; any other one
+    gives null and marks the record malformed, as does a payload that isn't an object.
+    """
+    named = F.try_variant_get("_doc", "$", "struct<User variant, Amount variant, Source variant>")
+    records = _parsed(unique_records(raw.where(F.col("topic") == topic))).withColumn("_fields", named)
+
+    def whole_dollars(amount: Column, kind: Column) -> Column:
+        text = F.when(kind == "STRING", F.variant_get(amount, "$", "string"))
+        digits = F.regexp_extract(text, r"\A(-?[0-9]+)(?:\.0+)?\z", 1)
+        return F.coalesce(P.integer_value(amount, kind), digits.try_cast("long"))
+
+    fields, amount = F.col("_fields"), F.col("amount")
+    present = F.col("_fields.Amount").isNotNull() & ~F.is_variant_null(F.col("_fields.Amount"))
+    non_empty = F.col("value").isNotNull() & (F.length("value") > 0)
+    return records.withColumn("amount", _typed(F.col("_fields.Amount"), whole_dollars)).select(
+        txn_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("txn_id"),
+        F.col("timestamp").alias("event_time"),
+        P.string_or_number_text(fields["User"], text=F.col("_text"), name="User").alias("user"),
+        "amount",
+        P.string_or_number_text(fields["Source"], text=F.col("_text"), name="Source").alias("source"),
+        F.coalesce((non_empty & fields.isNull()) | (present & amount.isNull()), F.lit(False)).alias("malformed"),
+    )
+
+
 def decoded_transactions(raw: DataFrame) -> DataFrame:
     """The five canonical transaction columns of ``decode_messages``."""
     return decode_messages(raw).select("txn_id", "event_time", "user", "amount", "source")

@@ -19,7 +19,7 @@ from txnwatch.plans.topic_jobs import STATS_DOCUMENT_SQL, stats_document
 from txnwatch.schemas import FRAUD_THRESHOLD, TRANSACTION, VELOCITY_LIMIT
 from txnwatch.session import fresh_dir
 from txnwatch.sinks.files import write_report
-from txnwatch.sinks.master import upsert_by_txn
+from txnwatch.sinks.master import rewrite_by_date, upsert_by_txn
 from txnwatch.sinks.topic import publish_files
 from txnwatch.sources.tables import read_master, read_report
 
@@ -161,6 +161,11 @@ def archive_merge_by_txn(spark: SparkSession, tables_dir: str, table_root: str |
     return read_master(spark, path)
 
 
+def archive_by_date(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Rewrite the master table partitioned by event date, so that daily and trailing reports read only their days."""
+    return rewrite_by_date(archive(spark, tables_dir), table_root or fresh_dir(spark, "master-by-date"))
+
+
 def archive_to_topic(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Republish master-table transactions as JSON messages with no key."""
     messages = encode_transactions(archive_transactions(spark, tables_dir), "txn_id")

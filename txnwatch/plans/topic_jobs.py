@@ -19,6 +19,11 @@ from txnwatch.session import fresh_dir
 from txnwatch.streaming.alerts import alert_bodies
 
 
+def legacy_topic_decode(spark: SparkSession, tables_dir: str, topic: str = "card-payments-legacy") -> DataFrame:
+    """Typed transactions from the legacy topic, which names its fields differently and writes amounts as text."""
+    return records_ops.decode_legacy_messages(topic_records(spark, tables_dir), topic)
+
+
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct topic record as a typed transaction, with ``malformed``."""
     return decoded(spark, tables_dir)

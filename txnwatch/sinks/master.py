@@ -9,7 +9,10 @@ the same updates yields identical content.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from txnwatch.operators.spend import utc_date
 from txnwatch.operators.transactions import distinct_transactions
 from txnwatch.schemas import TRANSACTION
 from txnwatch.streaming.common import complete_snapshots, snapshot_path
@@ -34,6 +37,21 @@ def merge_by_txn(master: DataFrame, updates: DataFrame) -> DataFrame:
     return updates.select(*_COLUMNS).unionByName(kept).unionByName(master.where("txn_id is null"))
 
 
+def rewrite_by_date(master: DataFrame, table_root: str) -> DataFrame:
+    """Write all rows as a new version partitioned by UTC event date, and return it.
+
+    Rows of a date are brought together in few files of even size: adaptive execution
+    splits a large date and merges small ones. Rows without a time stay in the table
+    under a null date. Readers take the newest committed version, never a part of one.
+    """
+    spark = master.sparkSession
+    path = snapshot_path(table_root, max(complete_snapshots(spark, table_root), default=0) + 1)
+    dated = master.select(*_COLUMNS).withColumn("event_date", utc_date(F.col("event_time")))
+    dated.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
+    schema = StructType([*TRANSACTION.fields, StructField("event_date", DateType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def current_version(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The newest committed version of a versioned master table, or None."""
     versions = complete_snapshots(spark, table_root)
