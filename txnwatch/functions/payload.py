@@ -102,7 +102,6 @@ def json_kind(field: Column, type_name: Column | None = None) -> Column:
 
 
 def _json_kind(field: Column, type_name: Column) -> Column:
-    
     t = type_name
     decimal_precision = F.regexp_extract(t, r"^DECIMAL\((\d+),0\)$", 1)
     wide_integer = (decimal_precision != "") & (decimal_precision.cast("int") >= 19)

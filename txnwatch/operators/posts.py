@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions import payload as P
 from txnwatch.functions.formats import percent_text
+from txnwatch.operators.percentiles import lower_percentiles
 from txnwatch.operators.serving import side_by_side
+from txnwatch.operators.spend import utc_date
 from txnwatch.schemas import RECENT_ALERTS, require_columns
 
 POST_FIELDS = "struct<txn_id variant, event_time variant, user variant, amount variant, type variant>"
@@ -34,6 +36,7 @@ def parse_posts(posts: DataFrame) -> DataFrame:
         "post_id",
         "received_at",
         P.string_value(F.col("_f.txn_id")).alias("txn_id"),
+        P.string_value(F.col("_f.event_time")).alias("event_time"),
         P.string_or_number_text(F.col("_f.user")).alias("user"),
         amount.alias("amount"),
         F.coalesce(amount, F.lit(0.0)).alias("volume"),
@@ -65,6 +68,31 @@ def first_post_per_txn(parsed: DataFrame) -> DataFrame:
     )
 
 
+def alert_latency(kept_posts: DataFrame) -> DataFrame:
+    """Per UTC day of arrival, how long alerts took from transaction to receiver, in microseconds.
+
+    Posts whose ``event_time`` is missing or not a UTC time with six fraction digits
+    count as alerts but have no latency.
+    """
+    exact = F.regexp_like("event_time", F.lit(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z\z"))
+    sent = F.try_to_timestamp("event_time", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"))
+    timed = kept_posts.select(
+        utc_date(F.col("received_at")).alias("received_date"),
+        F.when(exact, F.unix_micros("received_at") - F.unix_micros(sent)).alias("latency"),
+    )
+    days = timed.groupBy("received_date").agg(
+        F.count("*").alias("alerts"),
+        F.count("latency").alias("timed_alerts"),
+        F.count_if(F.col("latency") < 1_000_000).alias("under_second"),
+        F.max("latency").alias("max_us"),
+    )
+    shares = lower_percentiles(timed, "received_date", "latency", [50, 95], width=1_000_000)
+    return days.join(shares, "received_date", "left").select(
+        "received_date", "alerts", "timed_alerts", "under_second",
+        F.col("p50").alias("median_us"), F.col("p95").alias("p95_us"), "max_us",
+    )
+
+
 def posted_state(parsed: DataFrame, k: int = RECENT_ALERTS) -> DataFrame:
     """The endpoint's state as originally coded: every post counts; the rate divides by 100.
 

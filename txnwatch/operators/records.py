@@ -280,7 +280,14 @@ def message_field_kinds(raw: DataFrame) -> DataFrame:
     fields = F.col("_fields")
 
     def kind(name: str) -> Column:
-        return F.when(fields.isNull(), F.lit("unreadable")).otherwise(P.json_kind(fields[name]))
+        def of_value(value: Column, kind: Column) -> Column:
+            # Beyond 18 digits, the type doesn't tell how the number was written.
+            long_number = P.is_fraction_type(kind) & (F.abs(P.number_value(value, kind)) >= 1e18)
+            digits = F.regexp_like(P.written_number(value, F.col("_text"), name), F.lit(r"\A-?[0-9]+\z"))
+            as_written = F.when(digits, F.lit("integer")).otherwise(F.lit("fraction"))
+            return F.when(long_number, as_written).otherwise(P.json_kind(value, kind))
+
+        return F.when(fields.isNull(), F.lit("unreadable")).otherwise(_typed(fields[name], of_value))
 
     profiled = parsed.select(
         *[F.col(c) for c in RECORD_KEY],

@@ -29,6 +29,11 @@ def idempotent_alert_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.alert_totals(P.first_post_per_txn(P.parse_posts(alert_posts(spark, tables_dir))))
 
 
+def alert_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how long alerts took to reach the receiver; a repeated alert counts at its first arrival."""
+    return P.alert_latency(P.first_post_per_txn(P.parse_posts(alert_posts(spark, tables_dir))))
+
+
 def posted_alert_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The receiver's state as originally coded: every post counts, rate over 100, last ten posts."""
     return P.posted_state(P.parse_posts(alert_posts(spark, tables_dir)))
@@ -68,3 +73,13 @@ CHANNEL_PUBLISH_SQL = (
     "SELECT record_id, CAST(json_object('user', \"user\", 'amount', amount, 'source', feed) AS VARCHAR) AS value "
     "FROM feed_records"
 )
+ALERT_LATENCY_REPORT_SQL = _P + """, timed AS (
+  SELECT CAST(timezone('UTC', k.received_at) AS DATE) AS received_date,
+    epoch_us(k.received_at) - epoch_us(try_strptime(CASE WHEN regexp_full_match(
+      a.body->>'$.event_time', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{6}Z'
+    ) THEN a.body->>'$.event_time' END, '%Y-%m-%dT%H:%M:%S.%fZ')) AS us
+  FROM kept_posts k JOIN alert_posts a USING (post_id)
+)
+SELECT received_date, count(*) AS alerts, count(us) AS timed_alerts, count(*) FILTER (WHERE us < 1000000) AS under_second,
+  quantile_disc(us, 0.5) AS median_us, quantile_disc(us, 0.95) AS p95_us, max(us) AS max_us
+FROM timed GROUP BY received_date"""

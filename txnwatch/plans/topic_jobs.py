@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.operators import records as records_ops
 from txnwatch.operators.lateness import lateness_profile, record_lateness
+from txnwatch.operators.retries import retried_payments as find_retried
 from txnwatch.operators.rules import fraud_alerts as shape_fraud_alerts
 from txnwatch.operators.serving import recent_alerts as top_recent_alerts
 from txnwatch.operators.serving import stats_document as build_stats_document
@@ -24,6 +25,11 @@ def legacy_topic_decode(spark: SparkSession, tables_dir: str, topic: str = "card
     return records_ops.decode_legacy_messages(topic_records(spark, tables_dir), topic)
 
 
+def retried_payments(spark: SparkSession, tables_dir: str, seconds: int = 5) -> DataFrame:
+    """Payments that a producer sent again within ``seconds``, which inflate their customer's spend."""
+    return find_retried(topic_records(spark, tables_dir), seconds)
+
+
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct topic record as a typed transaction, with ``malformed``."""
     return decoded(spark, tables_dir)

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from txnwatch.schemas import TOPIC_RECORD
 
 
+#: The most that a stream reads in one micro-batch, unless it is told otherwise; the rest follows in the next ones.
+BATCH_BYTES, BATCH_RECORDS = 64 * 2**30, 100_000_000
+
+
 def _kafka_reader(reader, servers: str, topic: str, starting: str, options: dict | None):
     reader = (
         reader.format("kafka")
@@ -54,6 +58,8 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(TOPIC_RECORD).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.getFileStatus(hadoop_path).isDirectory():
@@ -64,7 +70,7 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def stream_topic_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "latest",
-                       max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
+                       max_offsets_per_trigger: int = BATCH_RECORDS, min_partitions: int | None = None,
                        options: dict | None = None) -> DataFrame:
     """Topic records as a stream from Kafka.
 
@@ -72,9 +78,7 @@ def stream_topic_kafka(spark: SparkSession, servers: str, topic: str, starting:
     first run; afterwards the checkpoint decides where to resume.
     ``min_partitions`` splits large topic partitions across more tasks.
     """
-    extra = dict(options or {})
-    if max_offsets_per_trigger:
-        extra["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    extra = {"maxOffsetsPerTrigger": str(max_offsets_per_trigger), **(options or {})}
     if min_partitions:
         extra["minPartitions"] = str(min_partitions)
     return _conform(_kafka_reader(spark.readStream, servers, topic, starting, extra).load())

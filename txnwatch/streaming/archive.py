@@ -1,9 +1,10 @@
 """The archive job: topic to master table and fraud table.
 
-One decoded, flagged stream fans out to two Parquet file sinks, each with its
-own checkpoint and partitioned by the UTC date of the event time (so reports
-over a day or a trailing window read only their folders), so each table commits exactly once per micro-batch and resumes
-on its own after a stop. Redelivered copies of a record are dropped by a
+The topic is decoded once, into the master table. The fraud table is a stream over
+the master table's committed files. Both are partitioned by the UTC date of the event
+time, so reports over a day or a trailing window read only their folders. Each has its
+own checkpoint, so it commits exactly once per micro-batch and resumes on its own after
+a stop. Redelivered copies of a record are dropped by a
 streaming de-duplication on the record key; its state lives in the state store
 (RocksDB when the session uses it), is sharded over the shuffle partitions and
 forgets keys after the redelivery window (see ``distinct_records``).
@@ -13,11 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from txnwatch.operators.records import decode_messages
 from txnwatch.operators.rules import flag_fraud, fraud_only
 from txnwatch.operators.spend import utc_date
 from txnwatch.schemas import FLAGGED_TRANSACTION, FRAUD_THRESHOLD
+from txnwatch.sources.topic import BATCH_BYTES
 from txnwatch.streaming.common import REDELIVERY_WINDOW, with_trigger
 
 
@@ -35,8 +38,11 @@ def start_archive(records: DataFrame, master_path: str, fraud_path: str, checkpo
     """Start the two archive queries and return them.
 
     Restarting with the same paths and ``checkpoint_root`` resumes each table
-    where it stopped, without losing or repeating a record.
+    where it stopped, without losing or repeating a record. With a bounded trigger
+    (``availableNow`` or ``once``) the call returns when the master table is complete,
+    since the fraud query reads what is there when it starts.
     """
+    spark = records.sparkSession
     flagged = flagged_stream(records, threshold, redelivery_window)
     master = with_trigger(
         flagged.writeStream.format("parquet")
@@ -45,9 +51,18 @@ def start_archive(records: DataFrame, master_path: str, fraud_path: str, checkpo
         .partitionBy("event_date")
         .outputMode("append"),
         trigger,
+    ).start()
+    if trigger and (trigger.get("availableNow") or trigger.get("once")):
+        master.awaitTermination()
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(master_path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    archived = (
+        spark.readStream.schema(StructType([*FLAGGED_TRANSACTION.fields, StructField("event_date", DateType())]))
+        .option("maxBytesPerTrigger", str(BATCH_BYTES))
+        .parquet(master_path)
     )
     fraud = with_trigger(
-        fraud_only(flagged)
+        fraud_only(archived)
         .writeStream.format("parquet")
         .option("path", fraud_path)
         .option("checkpointLocation", f"{checkpoint_root}/fraud")
@@ -55,4 +70,4 @@ def start_archive(records: DataFrame, master_path: str, fraud_path: str, checkpo
         .outputMode("append"),
         trigger,
     )
-    return [master.start(), fraud.start()]
+    return [master, fraud.start()]
