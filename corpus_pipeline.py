@@ -16,10 +16,19 @@ from txnwatch.llm import byte_bpe, near_duplicates, quality_rules, secret_scan,
 from txnwatch.llm.tables import kept
 
 
+def set_aside(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with its own column ``name``, if any, under a free name, so that a stage can use ``name``."""
+    taken, free = {column.lower() for column in docs.columns}, name
+    while free in taken:
+        free = f"_{free}"
+    return docs.withColumnRenamed(name, free)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out the documents that the quality rules reject."""
     trees = quality_rules.fit_rules(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality_rules.judge_quality(docs, trees).where("quality_rules.kept").drop("quality_rules")
+    judged = quality_rules.judge_quality(set_aside(docs, "quality_rules"), trees)
+    return judged.where("quality_rules.kept").drop("quality_rules").toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,8 +39,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put a mark in the place of every secret; ``n_chars`` follows the text."""
     text = secret_scan.mask_secrets(F.col("text"), F.col("secrets"))
-    masked = secret_scan.scan_secrets(docs).withColumn("text", text).drop("secrets")
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    own = set_aside(docs, "secrets")
+    masked = secret_scan.scan_secrets(own).withColumn("text", text).drop("secrets")
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*own.columns).toDF(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
