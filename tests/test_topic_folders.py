@@ -43,6 +43,12 @@ def test_published_messages_keep_apart_when_read_back(spark, scratch):
     assert decoded.agg(F.sum("amount"), F.countDistinct("event_time")).first() == (700, 1)
 
 
+def test_a_publish_goes_on_after_offset_zero(spark, scratch):
+    message = spark.createDataFrame([("{}",)], "value string").coalesce(1)
+    for offset in range(3):
+        assert [row.offset for row in publish_files(message, f"{scratch}/topic").collect()] == [offset]
+
+
 def _topic(spark, payloads):
     rows = [("t", 0, i, dt.datetime(2026, 12, 1), 0, None, p.encode()) for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, TOPIC_RECORD)

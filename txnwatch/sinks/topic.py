@@ -37,7 +37,8 @@ def publish_files(messages: DataFrame, path: str, topic: str = "transactions") -
     files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     first = 0
     if files.exists(hadoop_path):
-        first = (spark.read.schema(TOPIC_RECORD).parquet(path).agg(F.max("offset")).first()[0] or -1) + 1
+        highest = spark.read.schema(TOPIC_RECORD).parquet(path).agg(F.max("offset")).first()[0]
+        first = 0 if highest is None else highest + 1
     partition = F.spark_partition_id()
     known = F.col("event_time") if "event_time" in messages.columns else F.lit(None)
     (
