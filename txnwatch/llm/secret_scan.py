@@ -43,12 +43,21 @@ BASE_RULES = [
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 ]
-#: Tokens with a fixed prefix, and the first line of a private key.
+#: A private key from its BEGIN line to its END line. Without an END line it goes on through
+#: PEM headers and as long as what follows white space is a line of base64 or a long piece of it.
+#: Repeated groups take one character at a time, which Java matches without recursion.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----)[\x00-\uffff])*-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s{0,99}(?:Proc-Type|DEK-Info):[^\n]*){0,4}"
+    r"(?:(?!\s(?!\s{0,99}(?:[A-Za-z0-9+/=\\]{24}|[A-Za-z0-9+/=\\]+[ \t\r]*(?:\n|$))))[A-Za-z0-9+/=\\\s])*)"
+)
+#: Tokens with a fixed prefix, and private keys.
 MORE_RULES = [
     SecretRule("github", r"(?:gho|ghp|ghs|ghu)_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
 ]
 RULES = BASE_RULES + MORE_RULES
 MASK = "[secret]"
