@@ -1,11 +1,14 @@
 """Operators that compare or weigh many rows, against brute-force versions."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from txnwatch.llm import embedding_duplicates, near_duplicates, set_sketch, source_mix
 from txnwatch.llm.components import components
+from txnwatch.llm.small_world import SmallWorld
 
 
 def smallest_reachable(ids, links):
@@ -83,6 +86,20 @@ def test_vector_links_equal_all_pairs(spark, shard_size):
     assert found == {i: (int(n), root[i]) for i, n in zip(ids, near.sum(1), strict=True)} | {i: (0, i) for i, _, _ in odd}
 
 
+def test_memory_is_bounded_when_all_vectors_are_near():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=32) + 0.1 * rng.normal(size=(4000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph, links = SmallWorld(vectors), np.zeros((4000, 4000), bool)
+    tracemalloc.start()
+    embedding_duplicates.search(graph, vectors, vectors, 0.9, links)
+    counts, root = embedding_duplicates.count_links(links, np.ones(4000, int), 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (counts == (vectors @ vectors.T >= 0.9).sum(axis=1) - 1).all() and counts.min() > 3000 and not root.any()
+    assert peak < 16 * counts.sum() / 2
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rng = np.random.default_rng(0)
     rows = [(i, " ".join(["w"] * int(rng.integers(1, 80))), "abcd"[i % 4] if i % 9 else "hot") for i in range(3000)]

@@ -4,7 +4,8 @@ Vectors with the same label are linked when their cosine reaches a bound. The ve
 a label are dealt into shards of bounded size, and each shard gets a graph. Every vector
 queries every shard of its label. An audit compares some queries with the whole
 shard, and beams widen until it finds what the graph finds. Cosines are verified in double
-precision, and links are joined to components. Tasks send back a link count and one
+precision and marked in one matrix per pair of shards, so a task's memory doesn't grow with
+the number of links. Links are joined to components. Tasks send back a link count and one
 link towards the local component per vector, never all pairs.
 
 Vectors that are null, zero or hold null or non-finite numbers, and vectors without a
@@ -40,22 +41,38 @@ def build_shard(rows: pa.Table) -> pa.Table:
     return kept.append_column("graph", pa.array([pickle.dumps(shard)], pa.large_binary()).cast(pa.binary()))
 
 
-def search(graph: SmallWorld, target: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) of a shard with a cosine of ``least`` or more; the beam doubles until the audit passes."""
+def search(graph: SmallWorld, target: np.ndarray, queries: np.ndarray, least: float, links: np.ndarray) -> None:
+    """Mark in ``links[query, vector]`` the pairs with a cosine of ``least`` or more; the beam doubles until the audit passes."""
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     exact = (queries[audited] @ target.T >= least).sum()
     beam = 16
     while True:
-        found = np.bincount(graph.within(queries[audited], least, beam)[0]).sum()
+        found = sum(len(query) for query, _ in graph.within(queries[audited], least, beam))
         if found >= RECALL * exact or beam >= len(target):
             break
         beam *= 2
-    query, vector = graph.within(queries, least, beam)
-    sure = np.zeros(len(query), bool)
-    for at in range(0, len(query), 100_000):
-        part = slice(at, at + 100_000)
-        sure[part] = np.einsum("nd,nd->n", queries[query[part]], target[vector[part]]) >= least
-    return query[sure], vector[sure]
+    for query, vector in graph.within(queries, least, beam):
+        sure = np.einsum("nd,nd->n", queries[query], target[vector]) >= least
+        links[query[sure], vector[sure]] = True
+
+
+def count_links(links: np.ndarray, copies: np.ndarray, first: int, rows: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Per vector its number of links, and the smallest position that it reaches by them.
+
+    ``links`` marks pairs of positions; its columns start at position ``first``. With 0 it
+    holds each pair twice. A few rows at a time are turned into pairs.
+    """
+    counts, root = np.zeros(len(copies)), np.arange(len(copies))
+    for at in range(0, len(links), rows):
+        low, high = np.nonzero(links[at : at + rows])
+        low, high = low + at, high + first
+        low, high = low[low < high], high[low < high]
+        counts += np.bincount(low, copies[high], len(copies)) + np.bincount(high, copies[low], len(copies))
+        left, right = root[low], root[high]
+        apart = left != right
+        if apart.any():
+            root = _roots(len(root), left[apart], right[apart])[root]
+    return counts.astype(np.int64), root
 
 
 def _roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -77,22 +94,16 @@ def embedding_duplicates(vectors: DataFrame, least: float = 0.93, shard_size: in
     def link_shards(rows: pa.Table) -> pa.Table:
         shards = [pickle.loads(graph.as_py()) for graph in rows["graph"]]
         ids, copies = (np.concatenate([shard[i] for shard in shards]) for i in (0, 1))
-        first = len(shards[0][0])
+        x, of_x = shards[0][2:]
+        y, of_y = shards[-1][2:]
+        links = np.zeros((len(x), len(y)), bool)
+        search(of_y, y, x, least, links)
         if len(shards) == 1:
-            a, b = search(shards[0][3], shards[0][2], shards[0][2], least)
+            links |= links.T
         else:
-            (_, _, x, of_x), (_, _, y, of_y) = shards
-            a, b = search(of_y, y, x, least)
-            d, c = search(of_x, x, y, least)
-            a, b = np.concatenate([a, c]), np.concatenate([b, d]) + first
-        low, high = np.minimum(a, b), np.maximum(a, b)
-        low, high = np.divmod(np.unique((low * len(ids) + high)[low != high]), len(ids))
-        links = np.bincount(low, copies[high], len(ids)) + np.bincount(high, copies[low], len(ids))
-        order = np.argsort(ids, kind="stable")
-        place = np.empty_like(order)
-        place[order] = np.arange(len(ids))
-        root = ids[order][_roots(len(ids), place[low], place[high])][place]
-        return pa.table({"id": ids, "links": links.astype(np.int64), "root": root})
+            search(of_x, x, y, least, links.T)
+        counts, root = count_links(links, copies, len(ids) - len(y))
+        return pa.table({"id": ids, "links": counts, "root": ids[root]})
 
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     sound = (

@@ -8,6 +8,8 @@ expands those whose neighbours it hasn't seen.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 LINKS, SPREAD, TOP, STARTS = 16, 16, 512, 8
@@ -134,27 +136,38 @@ class SmallWorld:
             ids, near, done = (np.take_along_axis(x, order, 1) for x in (ids, near, done))
         return ids, near
 
-    def within(self, queries: np.ndarray, least: float, beam: int = 32, batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (query, vector) found with a similarity of ``least`` or more.
+    def within(
+        self, queries: np.ndarray, least: float, beam: int = 32, batch: int = 256
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs (query, vector) found with a similarity of ``least`` or more, a bounded part at a time.
 
         The beam finds the region. From every vector in it that is near enough the
-        search goes on, so a query can have any number of partners.
+        search goes on, so a query can have any number of partners. A pair comes once.
         """
-        out = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        part = 1 + 2_000_000 // self.vectors.shape[1]
         for at in range(0, len(queries), batch):
             own = queries[at : at + batch].astype(np.float32)
             ids, near = self._beam(own, self._descend(own, 0), 0, beam)
             row, column = np.nonzero(near >= least - 1e-4)
-            vector = ids[row, column]
             seen = np.zeros((len(own), len(self.vectors)), bool)
-            seen[row, vector] = True
-            while len(row):
-                out.append((row + at, vector))
+            seen[row, ids[row, column]] = True
+            waiting = [(row, ids[row, column])]
+            while waiting:
+                row, vector = waiting.pop()
+                if len(row) > part:
+                    waiting.append((row[part:], vector[part:]))
+                    row, vector = row[:part], vector[:part]
+                if not len(row):
+                    continue
+                yield row + at, vector
                 more = self.links[0][vector]
                 row, vector = np.repeat(row, more.shape[1])[more.ravel() >= 0], more[more >= 0]
                 key = np.unique((row * len(self.vectors) + vector)[~seen[row, vector]])
                 row, vector = np.divmod(key, len(self.vectors))
                 seen[row, vector] = True
-                close = np.einsum("nd,nd->n", own[row], self.vectors[vector]) >= least - 1e-4
-                row, vector = row[close], vector[close]
-        return tuple(np.concatenate(side) for side in zip(*out, strict=True))
+                close = np.zeros(len(row), bool)
+                for i in range(0, len(row), part):
+                    some = slice(i, i + part)
+                    sims = np.einsum("nd,nd->n", own[row[some]], self.vectors[vector[some]])
+                    close[some] = sims >= least - 1e-4
+                waiting.append((row[close], vector[close]))
