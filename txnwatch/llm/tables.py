@@ -24,3 +24,16 @@ def small_enough(ids: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     A longer one is left to a shuffled join.
     """
     return F.broadcast(ids) if ids.count() <= max_rows else ids
+
+
+def join_shared(rows: DataFrame, lookup: DataFrame, keys: list[str], weight: str, total: int, parts: int = 10_000) -> DataFrame:
+    """Inner join of ``rows`` with a table that has each key once, also where few keys hold most rows.
+
+    ``weight`` names the column of ``lookup`` with the number of rows of a key, out of
+    ``total``. Keys with at least one in ``parts`` of all rows, of which there can't be
+    more than ``parts``, are broadcast; a shuffle brings the others together. ``rows``
+    is read twice.
+    """
+    large = F.broadcast(lookup.where(F.col(weight) * F.lit(parts) >= F.lit(total)))
+    others = rows.join(large.select(*keys), keys, "left_anti").join(lookup, keys)
+    return rows.join(large, keys).unionByName(others)
