@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.helpers import topic_frame
+from tests.helpers import T0, topic_frame
+from txnwatch.operators.posts import alert_totals, parse_posts
 from txnwatch.operators.records import classify_messages, decode_messages, message_field_kinds, verdict_lines
 from txnwatch.operators.rules import flag_fraud
+from txnwatch.schemas import ALERT_POST
 
 # Payloads with the expected decoded amount, malformed mark, verdict and skip reason.
 CASES = [
@@ -108,3 +110,36 @@ def test_field_kinds(spark):
         ("object", "boolean", "missing"),
         ("unreadable", "unreadable", "unreadable"),
     ]
+
+
+def test_repeated_keys_do_not_depend_on_earlier_jobs(spark):
+    body = '{"txn_id":"a","amount":1,"amount":2}'
+    posts = spark.createDataFrame([(1, T0, body)], ALERT_POST)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert alert_totals(parse_posts(posts)).first().total_volume == 2
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert decode_messages(topic_frame(spark, [body])).first().amount == 2
+
+
+@pytest.mark.parametrize(
+    ("amount", "verdict"),
+    [("500", "OK"), ("500.0", "OK"), ("500.00000000000001", "FRAUD"), ("499.99999999999999999", "OK"), ("5.001e2", "FRAUD"),
+     ("12345678901234567890123456789012345678.5", "FRAUD"), ("-12345678901234567890.5", "OK"), ("1000.5", "FRAUD"), ("5e2", "OK")],
+)
+def test_amounts_compare_without_rounding(spark, amount, verdict):
+    assert classify_messages(topic_frame(spark, [f'{{"amount":{amount}}}'])).first().verdict == verdict
+
+
+@pytest.mark.parametrize(
+    ("message", "printed"),
+    [
+        ('{"amount":120.0,"meta":{"amount":120.00}}', "120.0"),
+        ('{"meta":{"amount":120.00,"x":["{",{"amount":120.000}]},"amount" : 120.0}', "120.0"),
+        ('{"amount":7.5,"memo":"\\"amount\\":7.50","amount":7.500}', "7.500"),
+        ('{"memo":"' + "x" * 20000 + '","amount":7.50,"list":[{"amount":7.5}]}', "7.50"),
+        ('{"amount":1.50e1}', "1.50e1"),
+    ],
+)
+def test_numbers_print_as_the_message_writes_them(spark, message, printed):
+    line = verdict_lines(topic_frame(spark, [message])).first().line
+    assert line == f"[OK] User=None Amount={printed} Source=None"

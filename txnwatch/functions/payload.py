@@ -13,15 +13,29 @@ costs one JSON parse per record. A payload goes through three steps:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The fields a transaction message carries.
 FIELD_STRUCT = "struct<user variant, amount variant, source variant>"
 
+#: White space between JSON tokens, in regular expressions.
+_SPACE = r"[\x20\t\r\n]"
+
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Read an object with a repeated key as valid JSON, whose last value counts.
+
+    Spark rejects such objects unless the session says otherwise, so every operator that
+    parses JSON calls this and doesn't depend on what ran before it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def bind(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body(value)``.
 
@@ -134,6 +148,18 @@ def number_value(field: Column, type_name: Column | None = None) -> Column:
     return F.when(is_number, F.variant_get(field, "$", "double"))
 
 
+def exceeds(field: Column, type_name: Column, threshold: int) -> Column:
+    """Whether a JSON number is greater than ``threshold``, without rounding; null for other kinds.
+
+    A decimal with as many digits before the point as the threshold has is compared as it
+    is written. Longer ones are far from the threshold, and numbers with an exponent or
+    over 38 digits are doubles anyway.
+    """
+    digits = len(str(abs(int(threshold))))
+    exact = F.when(type_name.startswith("DECIMAL"), F.try_variant_get(field, "$", f"decimal(38,{38 - digits})"))
+    return F.coalesce(exact > F.lit(Decimal(threshold)), number_value(field, type_name) > F.lit(threshold))
+
+
 def is_fraction_type(type_name: Column) -> Column:
     """True for the variant types of numbers that aren't 64-bit integers."""
     return type_name.startswith("DECIMAL") | type_name.isin("DOUBLE", "FLOAT")
@@ -142,14 +168,33 @@ def is_fraction_type(type_name: Column) -> Column:
 def written_number(field: Column, text: Column, name: str) -> Column:
     """A top-level number as its message writes it (``7.50``, ``1e3``), which parsing doesn't keep.
 
-    Of the numbers that follow a key of that name anywhere in the text, the last one
-    with the parsed value; the parsed value's own text when the key is written with
-    escapes.
+    The key's number in the text, where there is one. Where there are more, as in nested
+    objects, the text's tokens are gone through and the last one of the outer object
+    counts. The parsed value's own text when the key is written with escapes.
     """
     value = F.variant_get(field, "$", "double")
-    pattern = F.lit(rf'"{name}"[\x20\t\r\n]*:[\x20\t\r\n]*(-?[0-9][0-9.eE+-]*)')
-    same = F.filter(F.regexp_extract_all(text, pattern, F.lit(1)), lambda n: n.try_cast("double") == value)
-    return F.coalesce(F.try_element_at(same, F.lit(-1)), F.variant_get(field, "$", "string"))
+    pattern = F.lit(rf'"{name}"{_SPACE}*:{_SPACE}*(-?[0-9][0-9.eE+-]*)')
+
+    def chosen(numbers: Column) -> Column:
+        number = F.when(F.size(numbers) > 1, _outer_number(text, name)).otherwise(F.try_element_at(numbers, F.lit(1)))
+        return F.when(number.try_cast("double") == value, number)
+
+    return F.coalesce(bind(F.regexp_extract_all(text, pattern, F.lit(1)), chosen), F.variant_get(field, "$", "string"))
+
+
+def _outer_number(text: Column, name: str) -> Column:
+    """The last number that follows the key ``name`` in the outermost object of a JSON text."""
+    # Strings, each with the number it is the key of, and brackets; nothing else tells the depth.
+    token = F.lit(rf'"(?:[^"\\]++|\\.)*+"(?:{_SPACE}*+:{_SPACE}*+-?[0-9][0-9.eE+-]*+)?|[\[\]{{}}]')
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("number"))
+
+    def step(at: Column, found: Column) -> Column:
+        deeper = F.when(found.isin("{", "["), 1).when(found.isin("}", "]"), -1).otherwise(0)
+        own = (at["depth"] == 1) & found.startswith(f'"{name}"') & ~found.endswith('"')
+        number = F.when(own, F.regexp_extract(found, r"([0-9.eE+-]+)\z", 1)).otherwise(at["number"])
+        return F.struct((at["depth"] + deeper).alias("depth"), number.alias("number"))
+
+    return F.aggregate(F.regexp_extract_all(text, token, F.lit(0)), start, step)["number"]
 
 
 def string_or_number_text(field: Column, type_name: Column | None = None, text: Column | None = None,

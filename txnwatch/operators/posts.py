@@ -28,6 +28,7 @@ def parse_posts(posts: DataFrame) -> DataFrame:
     those cases). Bodies that are not JSON objects are dropped.
     """
     require_columns(posts, ["post_id", "received_at", "body"], "alert posts")
+    P.accept_repeated_keys(posts.sparkSession)
     wrapped = posts.select("post_id", "received_at", P.wrapped_json(F.col("body")).alias("_w"))
     fields = F.try_variant_get(P.unwrap_json(F.col("_w")), "$", POST_FIELDS)
     parsed = wrapped.select("post_id", "received_at", fields.alias("_f"))

@@ -76,10 +76,9 @@ def _parsed(records: DataFrame) -> DataFrame:
 
     Each later expression refers to this chain once and binds what it uses
     several times (see ``payload.bind``), so even a filter that the optimizer
-    copies below the de-duplication parses each payload only once. Repeated keys
-    are valid JSON, so the session is set to accept them; the last one counts.
+    copies below the de-duplication parses each payload only once.
     """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    P.accept_repeated_keys(records.sparkSession)
     return (
         records.withColumn("_text", P.payload_text(F.col("value")))
         .withColumn("_doc", P.strict_json(F.col("_text")))
@@ -179,7 +178,7 @@ def _judgement(threshold) -> Column:
 
     def from_amount(a: Column, t: Column) -> Column:
         bad = P.json_kind(a, t).isin("string", "array", "object")
-        over = P.number_value(a, t) > F.lit(threshold)
+        over = P.exceeds(a, t, threshold)
         return F.struct(
             F.when(bad, F.lit("SKIPPED")).when(over, F.lit("FRAUD")).otherwise(F.lit("OK")).alias("verdict"),
             F.when(bad, F.lit(BAD_AMOUNT)).alias("reason"),

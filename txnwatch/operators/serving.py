@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.formats import money_text, percent_text
 from txnwatch.operators.rules import fraud_alerts
+from txnwatch.operators.summaries import live_totals
 from txnwatch.schemas import FRAUD_THRESHOLD, RECENT_ALERTS, require_columns
 
 ALERT_FIELDS = ["txn_id", "event_time", "user", "amount", "type"]
@@ -124,6 +125,23 @@ def dashboard_view(stats_doc: DataFrame, report_doc: DataFrame) -> DataFrame:
     return side_by_side(live, report)
 
 
+def dashboard_figures(transactions: DataFrame, flagged: DataFrame, report: DataFrame,
+                      threshold=FRAUD_THRESHOLD, k: int = RECENT_ALERTS) -> DataFrame:
+    """One row with all that the dashboard shows, from the master table, the fraud table and the velocity report.
+
+    ``recent_fraud`` holds the ``k`` newest flagged transactions; at equal times the
+    larger amount, then the larger user comes first, null being smallest.
+    """
+    totals = live_totals(transactions, threshold).select("transactions", "total_volume", "fraud_count", "fraud_rate")
+    fields = ["event_time", "amount", "user"]
+    newest = flagged.orderBy(*[F.col(name).desc_nulls_last() for name in fields]).limit(k)
+    packed = newest.agg(F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias("_a"))
+    recent = packed.select(
+        F.transform("_a", lambda e: F.struct(*[e[n].alias(n) for n in ("event_time", "user", "amount")])).alias("recent_fraud")
+    )
+    return side_by_side(totals, recent, report_document(report).withColumnRenamed("alerts", "velocity_alerts"))
+
+
 def report_preview(report: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` report rows by total descending, then user (null last), with ``rank``."""
     order = [F.col("total_daily_spend").desc_nulls_last(), F.col("user").asc_nulls_last()]

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnwatch.schemas import TOPIC_RECORD
 
@@ -48,14 +49,19 @@ def read_topic_kafka(spark: SparkSession, servers: str, topic: str, starting: st
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records as a stream from Parquet files.
+    """Topic records as a stream from Parquet files, starting from the oldest file."""
+    return stream_table(spark, path, TOPIC_RECORD, max_files_per_trigger)
 
-    ``path`` is a folder of record files, whatever its name, or a single file; a
+
+def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of Parquet files as a stream.
+
+    ``path`` is a folder of files, whatever its name, or a single file; a
     file is watched through its folder with a name filter, because a file stream
     source needs a folder. A stream always starts from the oldest file, then
     resumes from its checkpoint.
     """
-    reader = spark.readStream.schema(TOPIC_RECORD).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
