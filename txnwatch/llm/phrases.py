@@ -10,7 +10,8 @@ stripe of the most frequent prefix merges in many tasks.
 The stripes of prefixes of one, two, three and four words follow from one pass over the
 texts each. A pass counts only what can still be frequent: both the prefix and the words
 after its first one must be frequent phrases. A filter of fixed size says so; it may let
-others through, which costs work but changes no count.
+others through, which costs work but changes no count. Pairs of frequent words are so many
+that their hashes are counted first, which takes half the room.
 
 Null texts have no words; texts without a language count under ``und``. Rows may repeat;
 each counts. An empty table gives no phrases.
@@ -18,6 +19,7 @@ each counts. An empty table gives no phrases.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -27,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnwatch.llm.tables import kept
+from txnwatch.llm.tables import kept, small_batches
 from txnwatch.llm.word_codes import blocks
 from txnwatch.llm.words import word_hashes
 
@@ -66,43 +68,74 @@ class PhraseFilter:
         return np.logical_and.reduce([(self.words[slot] & bit) != 0 for slot, bit in self.places(hashes)])
 
 
-def phrase_filter(phrases: DataFrame) -> PhraseFilter:
-    """The filter of a table of phrases ``(lang, phrase)`` with equally many words each."""
+def hash_filter(hashes: DataFrame) -> PhraseFilter:
+    """The filter of a table with the column ``hash``."""
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [phrase.encode().split(b" ") for phrase in batch.column(1).to_pylist()]
-            hashes = word_hashes([lang.encode() for lang in batch.column(0).to_pylist()])
-            for column in zip(*words):
-                hashes = _mix(hashes, word_hashes(column))
-            for slots, bits in PhraseFilter.places(hashes):
+            for slots, bits in PhraseFilter.places(batch.column(0).to_numpy().view(np.uint64)):
                 yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(bits.view(np.int64))], names=["slot", "bits"])
 
     # At most one row per slot reaches the driver: 24 MB.
-    table = phrases.select("lang", "phrase").mapInArrow(placed, "slot int, bits bigint").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = hashes.select("hash").mapInArrow(placed, "slot int, bits bigint").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     return PhraseFilter(table.column("slot").to_numpy(), table.column("bits").to_numpy())
 
 
-def _block_stripes(langs: list[str], texts: list[bytes], length: int, frequent: PhraseFilter | None) -> pa.RecordBatch:
+def phrase_filter(phrases: DataFrame) -> PhraseFilter:
+    """The filter of a table of phrases ``(lang, phrase)`` with equally many words each."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = word_hashes([lang.encode() for lang in batch.column(0).to_pylist()])
+            for column in zip(*[phrase.encode().split(b" ") for phrase in batch.column(1).to_pylist()]):
+                hashes = _mix(hashes, word_hashes(column))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], names=["hash"])
+
+    return hash_filter(phrases.select("lang", "phrase").mapInArrow(hashed, "hash bigint"))
+
+
+def _coded(langs: list[str], texts: list[bytes], chars: int = 2_000_000) -> tuple[np.ndarray, np.ndarray, list[str], list[bytes]]:
+    """The words of all texts and breaks between them as codes, each word's language, and what the codes stand for.
+
+    Texts of a language follow one another. Only a part of them is cut into words at a time.
+    """
+    code_of: defaultdict[bytes, int] = defaultdict()
+    code_of.default_factory = code_of.__len__
+    grouped: dict[str, list[bytes]] = {}
+    for lang, text in zip(langs, texts):
+        grouped.setdefault(lang, []).append(text)
+    codes, tongue = [np.array([code_of[BREAK]])], [np.zeros(1, np.int64)]
+    for number, group in enumerate(grouped.values()):
+        for part in blocks(np.fromiter(map(len, group), np.int64, len(group)), chars):
+            words = b"\n".join([*group[part], b""]).translate(PLAIN).replace(BREAK, b" \xff ").split()
+            codes.append(np.fromiter(map(code_of.__getitem__, words), np.int64, len(words)))
+            tongue.append(np.full(len(words), number))
+    return np.concatenate(codes), np.concatenate(tongue), list(grouped), list(code_of)
+
+
+def _likely(codes: np.ndarray, tongue: np.ndarray, tongues: list[str], distinct: list[bytes], length: int,
+            frequent: PhraseFilter | None) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases of ``length`` words start whose parts may be frequent, and their hashes."""
+    breaks = np.concatenate([[0], np.cumsum(codes == 0)])
+    at = np.flatnonzero(breaks[length:] == breaks[:-length])
+    if frequent is None or not len(at):
+        return at, np.empty(0, np.uint64)
+    hashed = word_hashes(distinct)[codes]
+    parts = word_hashes([lang.encode() for lang in tongues])[tongue[: len(codes) - length + 2]]
+    for i in range(length - 1):
+        parts = _mix(parts, hashed[i : i + len(parts)])
+    known = frequent.may_have(parts)
+    at = at[known[at] & known[at + 1]]
+    return at, _mix(parts[at], hashed[at + length - 1])
+
+
+def _block_stripes(langs: list[str], texts: list[bytes], length: int, frequent: PhraseFilter | None,
+                   whole: PhraseFilter | None) -> pa.RecordBatch:
     """The stripes that a block of texts adds to prefixes of ``length - 1`` words."""
-    pieces = [text.translate(PLAIN).replace(BREAK, b" \xff ").split() for text in texts]
-    words = [word for piece in pieces for word in (*piece, BREAK)]
-    code_of = {word: code for code, word in enumerate(dict.fromkeys(words))}
-    codes = np.fromiter(map(code_of.__getitem__, words), np.int64, len(words))
-    tongues = {lang: code for code, lang in enumerate(dict.fromkeys(langs))}
-    tongue = np.repeat([tongues[lang] for lang in langs], [len(piece) + 1 for piece in pieces])
-    distinct = list(code_of)
-
-    # Runs of `length` words without a break.
-    breaks = np.concatenate([[0], np.cumsum(codes == code_of[BREAK])])
-    at = np.flatnonzero(breaks[length:] == breaks[:-length]) if len(words) >= length else np.empty(0, np.int64)
-    if frequent is not None and len(at):
-        hashed = word_hashes(distinct)[codes]
-        parts = word_hashes([lang.encode() for lang in tongues])[tongue[: len(codes) - length + 2]]
-        for i in range(length - 1):
-            parts = _mix(parts, hashed[i : i + len(parts)])
-        likely = frequent.may_have(parts)
-        at = at[likely[at] & likely[at + 1]]
+    codes, tongue, tongues, distinct = _coded(langs, texts)
+    at, hashes = _likely(codes, tongue, tongues, distinct, length, frequent)
+    if whole is not None and len(at):
+        at = at[whole.may_have(hashes)]
 
     # A prefix and its next word are one number; prefixes are numbered anew after each word.
     prefix = tongue[at]
@@ -113,25 +146,51 @@ def _block_stripes(langs: list[str], texts: list[bytes], length: int, frequent:
     names = pa.array(distinct, pa.binary())
     column = [names.take(pa.array(codes[at + i])) for i in range(length)]
     begun = pc.binary_join_element_wise(*column[:-1], b" ") if length > 1 else pa.array([b""] * len(at), pa.binary())
-    lang = pa.array(list(tongues), pa.string()).take(pa.array(tongue[at]))
+    lang = pa.array(tongues, pa.string()).take(pa.array(tongue[at]))
     return pa.RecordBatch.from_arrays(
         [lang, begun.cast(pa.string()), column[-1].cast(pa.string()), pa.array(counts, pa.int64())], names=["lang", "prefix", "next", "n"]
     )
 
 
-def stripes(docs: DataFrame, length: int, frequent: PhraseFilter | None = None, block_chars: int = 8_000_000) -> DataFrame:
-    """``(lang, prefix, next, n)``: the merged stripes of prefixes of ``length - 1`` words."""
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+
+
+def _text_blocks(batches: Iterator[pa.RecordBatch], most: int = 2_000_000) -> Iterator[tuple[list[str], list[bytes]]]:
+    """Languages and texts of at most ``most`` bytes at a time; a longer text comes alone."""
+    for batch in batches:
+        for part in blocks(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), most):
+            rows = batch.slice(part.start, part.stop - part.start)
+            yield rows.column(0).to_pylist(), rows.column(1).to_pylist()
+
+
+def frequent_hashes(docs: DataFrame, length: int, frequent: PhraseFilter, least: int) -> DataFrame:
+    """``hash`` of all phrases that occur ``least`` times, and of few others that share a hash."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
-            for part in blocks(sizes, block_chars):
-                rows = batch.slice(part.start, part.stop - part.start)
-                yield _block_stripes(rows.column(0).to_pylist(), rows.column(1).to_pylist(), length, shared.value)
+        for langs, texts in _text_blocks(batches):
+            _, hashes = _likely(*_coded(langs, texts), length, shared.value)
+            distinct, counts = np.unique(hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
+
+    found = _texts(docs).mapInArrow(counted, "hash bigint, n bigint")
+    return found.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
+
+
+def stripes(docs: DataFrame, length: int, frequent: PhraseFilter | None = None, whole: PhraseFilter | None = None) -> DataFrame:
+    """``(lang, prefix, next, n)``: the merged stripes of prefixes of ``length - 1`` words.
+
+    With ``frequent``, only phrases whose prefix and whose words after the first pass that
+    filter are counted; with ``whole``, only those that pass it themselves.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, whole))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, texts in _text_blocks(batches):
+            yield _block_stripes(langs, texts, length, *shared.value)
 
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = texts.mapInArrow(counted, "lang string, prefix string, next string, n bigint")
+    found = _texts(docs).mapInArrow(counted, "lang string, prefix string, next string, n bigint")
     return found.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
 
 
@@ -165,7 +224,9 @@ def collocations(docs: DataFrame, least: int = 100, same: int = 100, most: int =
     entry = F.struct("lang", F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat("prefix", F.lit(" "), "next")).alias("phrase"), F.col("n").alias("a"))
     levels = [kept(words.where(F.col("n") >= least).select(entry.alias("e")).select("e.*"), "phrases-1")]
     for length in range(2, LONGEST + 1):
-        found = stripes(docs, length, phrase_filter(levels[-1])).where(F.col("n") >= least)
+        frequent = phrase_filter(levels[-1])
+        whole = hash_filter(frequent_hashes(docs, length, frequent, least)) if length == 2 else None
+        found = stripes(docs, length, frequent, whole).where(F.col("n") >= least)
         levels.append(kept(found.select(entry.alias("e")).select("e.*"), f"phrases-{length}"))
 
     # The longest phrase that contains another one and repeats it also does so one word longer.
@@ -194,4 +255,5 @@ def collocations(docs: DataFrame, least: int = 100, same: int = 100, most: int =
 
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 strongest phrases of each language of ``documents``."""
-    return collocations(spark.read.parquet(f"{tables_dir}/documents.parquet").select("lang", "text"))
+    with small_batches(spark):
+        return collocations(spark.read.parquet(f"{tables_dir}/documents.parquet").select("lang", "text"))
