@@ -18,19 +18,24 @@ gives no rows.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from txnwatch.llm.tables import kept
-from txnwatch.llm.word_codes import WORD_START, WordCodes, blocks, splits_at_spaces
+from txnwatch.llm.byte_bpe import SPLIT
+from txnwatch.llm.tables import kept, small_batches
+from txnwatch.llm.word_codes import SPACED_WORD, Encoded, WordCodes, blocks, cut_words, encode_joined, encode_listed, splits_at_spaces
 
 TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SPACE = "▁"
@@ -65,7 +70,23 @@ class ByteTokens:
         for token, i in vocabulary.items():
             self.tokens[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
 
-    def encode(self, words: list[str]) -> list[list[int]]:
+        # Of ASCII words, tiktoken makes the same ids several times faster, given that merges are listed by id.
+        self.opens = np.array([token[:1] == b" " for token in self.tokens])
+        merged = [b"".join(bytes(byte_of[c] for c in part) for part in merge) for merge in json.loads(content)["model"]["merges"]]
+        ids = {token: i for i, token in enumerate(self.tokens)}
+        self.quick = None
+        if self.by_word and [ids[token] for token in merged] == list(range(256, 256 + len(merged))):
+            ranks = {token: i for i, token in enumerate(self.tokens[: 256 + len(merged)])}
+            self.quick = tiktoken.Encoding("words", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> Iterator[Encoded]:
+        """The ids of words or texts."""
+        quick = np.array([self.by_word and self.quick is not None and word.isascii() and SPACED_WORD.fullmatch(word) is not None for word in words], bool)
+        if quick.any():
+            yield from encode_joined(words, np.flatnonzero(quick), self.quick.encode_ordinary, self.opens)
+        yield from encode_listed(words, np.flatnonzero(~quick), self._one_by_one)
+
+    def _one_by_one(self, words: list[str]) -> list[list[int]]:
         return [found.ids for found in self.model.encode_batch_fast(words, add_special_tokens=False)]
 
 
@@ -81,12 +102,19 @@ class PieceTokens:
             bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace(SPACE, " ").encode()
             for i, piece in enumerate(pieces)
         ]
-        # No piece may join a character with white space after it.
-        self.by_word = not any(SPACE in rest or rest != "".join(rest.split()) for rest in (p.lstrip(SPACE) for p in pieces))
+        # No piece may reach over the start of a word.
+        self.by_word = not any(re.search(rf"[^\s{SPACE}][ \n{SPACE}]|{SPACE}\n", piece) for piece in pieces)
         self.space = self.model.piece_to_id(SPACE)
+        self.opens = np.array([token[:1] == b" " for token in self.tokens])
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """The ids of words or texts with the white space before them, the first character of a text being a space."""
+    def encode(self, words: list[str]) -> Iterator[Encoded]:
+        """The ids of words with the white space before them, or of texts with a space before them."""
+        quick = np.array([self.by_word and SPACED_WORD.fullmatch(word) is not None and SPACE not in word for word in words], bool)
+        yield from encode_joined(words, np.flatnonzero(quick), lambda text: self.model.encode(text[1:]), self.opens)
+        yield from encode_listed(words, np.flatnonzero(~quick), self._with_space)
+
+    def _with_space(self, words: list[str]) -> list[list[int]]:
+        """The model puts a space before every word; it is taken off where the text has none."""
         found = self.model.encode([word[1:] if word[0] == " " else word for word in words], num_threads=1)
         return [
             (ids or [self.space]) if word[0] == " " else ids[1:] if ids[0] == self.space else ids
@@ -137,23 +165,26 @@ def align(ends_a: np.ndarray, ends_b: np.ndarray, text_ends: np.ndarray) -> Alig
     return Alignment(a, b, ends_a[a] == ends_b[b])
 
 
-def _encoded(texts: list[str], coder, words: WordCodes, cut: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts one after the other, and the number of each text's ids."""
-    if coder.by_word:
-        codes = words.look_up(list(chain.from_iterable(cut)))
-        ends = np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))
-        summed = np.concatenate([[0], np.cumsum(words.lengths[codes])])[ends]
-        return words.ids(codes), np.diff(summed, prepend=0)
-    ids = coder.encode(texts)
-    counts = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter(chain.from_iterable(ids), np.int32, counts.sum()), counts
+def _encoded(texts: list[str], coders: tuple, words: WordCodes) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each side, the ids of all texts one after the other and the number of each text's ids."""
+    if not all(coder.by_word for coder in coders):
+        parts = [list(coder.encode(texts)) for coder in coders]
+        return [
+            (np.concatenate([np.empty(0, np.int32), *[ids for _, ids, _ in side]]), np.concatenate([np.empty(0, np.int64), *[sizes for *_, sizes in side]]))
+            for side in parts
+        ]
+    cut = [cut_words(text) for text in texts]
+    codes = words.look_up(list(chain.from_iterable(cut)))
+    ends = np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))
+    summed = [np.concatenate([[0], np.cumsum(side.lengths[codes])])[ends] for side in words.sides]
+    return [(side.ids(codes), np.diff(total, prepend=0)) for side, total in zip(words.sides, summed)]
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
 
 
-def encode_both(docs: DataFrame, tokenizers: tuple[str, str], text: str = "text", block_chars: int = 4_000_000) -> DataFrame:
+def encode_both(docs: DataFrame, tokenizers: tuple[str, str], text: str = "text", block_chars: int = 500_000) -> DataFrame:
     """The other columns of ``docs`` with the lists of ids ``a_ids`` and ``b_ids``, which replace columns of that name.
 
     ``tokenizers`` are files that the driver reads: a byte-level BPE (``.json``) and a
@@ -168,15 +199,16 @@ def encode_both(docs: DataFrame, tokenizers: tuple[str, str], text: str = "text"
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = ByteTokens(contents[0]), PieceTokens(contents[1])
-        memory = [WordCodes(coder.encode) for coder in coders]
+        for coder in coders:
+            coder.by_word = all(one.by_word for one in coders)
+        words = WordCodes(*[coder.encode for coder in coders])
         for batch in batches:
-            column = batch.column(batch.num_columns - 1)
-            for part in blocks(column.fill_null("").cast(pa.large_string()).to_pandas().str.len().to_numpy(np.int64), block_chars):
+            sizes = pc.utf8_length(batch.column(batch.num_columns - 1)).fill_null(0).to_numpy(zero_copy_only=False)
+            for part in blocks(sizes, block_chars):
                 rows = batch.slice(part.start, part.stop - part.start)
                 texts = [" " + body if body else "" for body in rows.column(rows.num_columns - 1).to_pylist()]
                 full = [i for i, body in enumerate(texts) if body]
-                cut = [WORD_START.split(texts[i]) for i in full]
-                sides = [_encoded([texts[i] for i in full], coder, words, cut) for coder, words in zip(coders, memory)]
+                sides = _encoded([texts[i] for i in full], coders, words)
                 good = np.ones(len(full), bool)
                 for (ids, counts), coder in zip(sides, coders):
                     stops = np.cumsum(counts).tolist()
@@ -204,7 +236,7 @@ def _numbers(batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]):
     return ids, counts, align(*ends, text_ends)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], tokens: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], tokens: int = 200_000) -> Iterator[pa.RecordBatch]:
     """The rows in batches of bounded work."""
     for batch in batches:
         sizes = np.diff(batch.column(batch.num_columns - 1).offsets.to_numpy())
@@ -380,5 +412,6 @@ def document_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     """
     files = tuple(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in TOKENIZERS)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    encoded = kept(encode_both(docs, files), "both-ids")
-    return summarise_alignments(encoded, token_lengths(files)).select("doc_id", "alignment.*")
+    with small_batches(spark):
+        encoded = kept(encode_both(docs, files), "both-ids")
+        return summarise_alignments(encoded, token_lengths(files)).select("doc_id", "alignment.*")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm.tables import join_shared, kept, small_enough
-from txnwatch.llm.word_codes import WORD_START, WordCodes, blocks, splits_at_spaces
+from txnwatch.llm.word_codes import WordCodes, blocks, cut_words, encode_listed, splits_at_spaces
 from txnwatch.session import fresh_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -54,23 +54,23 @@ def text_encoder(name: str, content: bytes) -> tuple[Callable[[list[str]], list]
     )
 
 
-def token_counter(name: str, content: bytes, block_chars: int = 4_000_000):
+def token_counter(name: str, content: bytes, block_chars: int = 2_000_000):
     """A pandas UDF that counts the tokens of whole texts."""
 
     @F.pandas_udf("bigint")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode, by_word = text_encoder(name, content)
-        words = WordCodes(encode)
+        words = WordCodes(lambda new: encode_listed(new, np.arange(len(new)), encode))
         for texts in batches:
             counts = np.zeros(len(texts), np.int64)
             for part in blocks(texts.str.len().to_numpy(np.int64), block_chars):
                 if not by_word:
                     counts[part] = [len(ids) for ids in encode(texts[part].tolist())]
                     continue
-                cut = [WORD_START.split(text) for text in texts[part]]
+                cut = [cut_words(text) for text in texts[part]]
                 sizes = words.look_up(list(chain.from_iterable(cut)))
                 ends = np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))
-                summed = np.concatenate([[0], np.cumsum(words.lengths[sizes])])[ends]
+                summed = np.concatenate([[0], np.cumsum(words.sides[0].lengths[sizes])])[ends]
                 counts[part] = np.diff(summed, prepend=0)
             yield pd.Series(counts)
 

@@ -1,6 +1,6 @@
 """Token ids of texts by a tokenizer that never joins two words, each distinct word encoded once.
 
-A tokenizer that always starts a new token where white space follows another character
+A tokenizer that always starts a new token where a space or line end follows another character
 gives a text the ids of its words one after the other. So a block of texts needs one
 encoding per distinct word, which is far less work than one per text.
 """
@@ -14,8 +14,49 @@ from itertools import chain
 
 import numpy as np
 
-#: A word starts with the white space before it.
-WORD_START = re.compile(r"(?<=\S)(?=\s)")
+#: A word starts with the white space before it, if that begins with a space or line end.
+WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
+SPACES = re.compile(r"\s\s")
+#: One word with one space before it.
+SPACED_WORD = re.compile(r" \S+")
+
+
+def cut_words(text: str) -> list[str]:
+    """The words of a text, each with the white space before it; their concatenation is the text."""
+    if "\x1f" in text or SPACES.search(text):
+        return WORD_START.split(text)
+    # Single spaces and line ends only: marking them and cutting at the marks is several times faster.
+    words = text.replace(" ", "\x1f ").replace("\n", "\x1f\n").split("\x1f")
+    return words if words[0] or len(words) == 1 else words[1:]
+
+
+#: Places of words in a list, all their ids one after the other, and how many ids each word has.
+Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def encode_joined(words: list[str], places: np.ndarray, encode: Callable[[str], list[int]], opens: np.ndarray,
+                  most: int = 10_000) -> Iterator[Encoded]:
+    """Encode the words at ``places``, which match ``SPACED_WORD``, many at a time.
+
+    ``opens`` marks the ids whose tokens begin with a space; only a word's first token does.
+    """
+    for start in range(0, len(places), most):
+        part = places[start : start + most]
+        ids = np.array(encode("".join([words[i] for i in part])), np.int32)
+        firsts = np.flatnonzero(opens[ids])
+        if len(firsts) != len(part):
+            raise ValueError("the tokenizer joins words")
+        yield part, ids, np.diff(firsts, append=len(ids))
+
+
+def encode_listed(words: list[str], places: np.ndarray, encode: Callable[[list[str]], list[list[int]]],
+                  most: int = 10_000) -> Iterator[Encoded]:
+    """Encode the words or texts at ``places`` with a function of a list of them."""
+    for start in range(0, len(places), most):
+        part = places[start : start + most]
+        ids = encode([words[i] for i in part])
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        yield part, np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum()), lengths
 
 
 def blocks(lengths: np.ndarray, most: int) -> Iterator[slice]:
@@ -46,43 +87,56 @@ def splits_at_spaces(tokenizer_json: bytes) -> bool:
     return plain and byte_level and parts["normalizer"] is None and parts["post_processor"] is None
 
 
+class WordIds:
+    """The ids that one tokenizer gives to words with known codes."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterator[Encoded]]):
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.starts, self.lengths, self.flat = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def add(self, words: list[str]) -> None:
+        starts, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        flat, end = [self.flat], len(self.flat)
+        for places, ids, sizes in self.encode(words):
+            lengths[places], starts[places] = sizes, end + np.cumsum(sizes) - sizes
+            flat.append(ids)
+            end += len(ids)
+        self.flat = np.concatenate(flat)
+        self.starts, self.lengths = np.concatenate([self.starts, starts]), np.concatenate([self.lengths, lengths])
+
+    def ids(self, codes: np.ndarray) -> np.ndarray:
+        """The ids of all words one after the other."""
+        lengths = self.lengths[codes]
+        shift = np.repeat(self.starts[codes] - (np.cumsum(lengths) - lengths), lengths)
+        return self.flat[np.arange(len(shift)) + shift]
+
+
 class WordCodes:
-    """The ids of words seen in this task; they are forgotten when they hold over ``most`` characters.
+    """Codes of the words seen in this task, and their ids by one or more tokenizers.
 
-    ``encode`` takes a list of words and gives the ids of each. Word ``w`` has the ids
-    ``flat[starts[w] : starts[w] + lengths[w]]``.
+    Words are forgotten when they hold over ``most`` characters. Most distinct words of a
+    corpus occur once, so that encoding the others anew costs little.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 4_000_000):
-        self.encode, self.most = encode, most
-        self._forget()
-
-    def _forget(self) -> None:
+    def __init__(self, *encode: Callable[[list[str]], Iterator[Encoded]], most: int = 1_000_000):
+        self.sides, self.most = [WordIds(one) for one in encode], most
         self.codes: dict[str, int] = {}
         self.held = 0
-        self.lengths, self.starts = np.empty(0, np.int64), np.empty(0, np.int64)
-        self.flat = np.empty(0, np.int32)
 
     def look_up(self, words: list[str]) -> np.ndarray:
         """The code of every word; codes hold until the next call."""
         distinct = dict.fromkeys(words)
         new = [word for word in distinct if word not in self.codes]
         if self.held + sum(map(len, new)) > self.most:
-            self._forget()
-            new = list(distinct)
+            self.codes, self.held, new = {}, 0, list(distinct)
+            for side in self.sides:
+                side.forget()
         if new:
             self.held += sum(map(len, new))
-            ids = self.encode(new)
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.starts = np.cumsum(self.lengths) - self.lengths
+            for side in self.sides:
+                side.add(new)
         return np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-
-    def ids(self, codes: np.ndarray) -> np.ndarray:
-        """The ids of all words one after the other."""
-        lengths = self.lengths[codes]
-        ends = np.cumsum(lengths)
-        shift = np.repeat(self.starts[codes] - (ends - lengths), lengths)
-        return self.flat[np.arange(len(shift)) + shift]
