@@ -103,7 +103,7 @@ class Memo:
 class BytePairCoder:
     """Encodes and decodes by the lines ``base64(token) rank`` of a vocabulary file."""
 
-    def __init__(self, lines: list[bytes], memo_size: int = 300_000):
+    def __init__(self, lines: list[bytes], memo_size: int = 100_000):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
