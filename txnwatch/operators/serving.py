@@ -105,6 +105,43 @@ def report_document(report: DataFrame) -> DataFrame:
     )
 
 
+def numbered_report(report: DataFrame) -> DataFrame:
+    """Report rows by user, the null user first, with their ``share`` of the sorted rows and ``place`` in it."""
+    rows = report.select("user", "total_daily_spend").orderBy(F.col("user").asc_nulls_first())
+    share = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(share.cast("long"), 33)
+    return rows.select("*", share.alias("share"), place.alias("place"))
+
+
+def report_pages(numbered: DataFrame, page_size: int = 100) -> DataFrame:
+    """``(page, alerts, next_user)``: the report in pages of ``page_size`` rows, and where the next one begins.
+
+    ``numbered`` is a written ``numbered_report``. Only the number of rows of each share
+    is counted in one place; no task holds more than whole pages. An empty report has one
+    page without rows.
+    """
+    before = F.sum("n").over(Window.orderBy("share").rowsBetween(Window.unboundedPreceding, -1))
+    shares = numbered.groupBy("share").agg(F.count("*").alias("n")).select("share", F.coalesce(before, F.lit(0)).alias("before"))
+    index = F.col("before") + F.col("place")
+    placed = numbered.join(F.broadcast(shares), "share").select(
+        F.floor(index / page_size).alias("page"), F.struct(index.alias("index"), "user", "total_daily_spend").alias("row")
+    )
+    packed = placed.groupBy("page").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    first = packed.where("page > 0").select((F.col("page") - 1).alias("page"), F.col("rows")[0]["user"].alias("next_user"))
+    pages = packed.join(first, "page", "left").select(
+        (F.col("page") + 1).alias("page"),
+        F.transform("rows", lambda r: F.struct(r["user"].alias("user"), r["total_daily_spend"].alias("total_daily_spend"))).alias("alerts"),
+        "next_user",
+    )
+    # A count of the whole report that is 0 makes the one empty page.
+    none = numbered.agg(F.count("*").alias("n")).where("n = 0").select(
+        F.lit(1).cast("long").alias("page"),
+        F.array().cast("array<struct<user: string, total_daily_spend: bigint>>").alias("alerts"),
+        F.lit(None).cast("string").alias("next_user"),
+    )
+    return pages.unionByName(none)
+
+
 def dashboard_view(stats_doc: DataFrame, report_doc: DataFrame) -> DataFrame:
     """The live summary, newest alerts and velocity report side by side, with money text."""
     live = stats_doc.select(

@@ -10,7 +10,8 @@ from txnwatch.operators import summaries as M
 from txnwatch.operators.rules import flag_fraud
 from txnwatch.operators.rules import fraud_transactions as keep_fraud
 from txnwatch.operators.serving import dashboard_view as side_by_side
-from txnwatch.operators.serving import report_document, report_preview as preview
+from txnwatch.operators.serving import numbered_report, report_document, report_preview as preview
+from txnwatch.operators.serving import report_pages as paged
 from txnwatch.operators.channels import encode_transactions
 from txnwatch.operators.transactions import distinct_transactions
 from txnwatch.plans import expected_sql as R
@@ -100,6 +101,20 @@ def report_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFra
     return preview(velocity_report(spark, tables_dir, show=0), n)
 
 
+def report_pages(spark: SparkSession, tables_dir: str, page_size: int = 100, report_path: str | None = None,
+                 out_path: str | None = None) -> DataFrame:
+    """The velocity report as numbered pages, each in a folder of its own, so that one is read without the others."""
+    if report_path is None:
+        report_path = fresh_dir(spark, "velocity-report")
+        velocity_report(spark, tables_dir, out_path=report_path, show=0)
+    sorted_path, path = fresh_dir(spark, "sorted-report"), out_path or fresh_dir(spark, "report-pages")
+    numbered_report(read_report(spark, report_path)).write.parquet(sorted_path)
+    pages = paged(spark.read.parquet(sorted_path), page_size)
+    pages.repartitionByRange("page").write.mode("overwrite").partitionBy("page").parquet(path)
+    schema = "page bigint, alerts array<struct<user: string, total_daily_spend: bigint>>, next_user string"
+    return spark.read.schema(schema).parquet(path).select("page", "alerts", "next_user")
+
+
 def batch_report_document(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """The velocity report packed into one row; empty when no report exists."""
     path = report_path or fresh_dir(spark, "velocity-report")
