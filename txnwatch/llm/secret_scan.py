@@ -14,8 +14,10 @@ Rows that repeat get equal results.
 
 from __future__ import annotations
 
+import operator
 import re._constants as node
 import re._parser as syntax
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,6 +136,44 @@ def candidates(docs: DataFrame, rules: list[SecretRule]) -> DataFrame:
 _ASKED = ["gram", "kind", "branch", "bit", "all_bits"]
 
 
+SPANS = "array<struct<start int, order int, kind string, end int>>"
+
+
+def running(numbers: Column, merge: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """Each number of an array merged with all before it, such as sums or maxima.
+
+    The numbers are at least 0, and there is one or more. An array can only grow by being
+    copied, so the values are built within blocks, and each block is then merged with the
+    total of those before it.
+    """
+
+    def scan(values: Column) -> Column:
+        return F.aggregate(
+            values, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(merge(F.element_at(done, F.lit(-1)), x)))
+        )
+
+    def blocks(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(values), F.lit(block))
+        return F.transform(starts, lambda start: scan(F.slice(values, start, F.lit(block))))
+
+    def joined(parts: Column, totals: Column) -> Column:
+        own = F.transform(
+            parts, lambda part, i: F.transform(F.slice(part, F.lit(2), F.lit(block)), lambda x: merge(totals[i], x))
+        )
+        return F.flatten(own)
+
+    def merged(parts: Column) -> Column:
+        totals = scan(F.transform(parts, lambda part: F.element_at(part, F.lit(-1))))
+        return once(totals, lambda totals: joined(parts, totals))
+
+    return once(once(numbers, blocks), merged)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def locate(text: Column, rule: SecretRule, order: int) -> Column:
     """A rule's spans in a text, as an array of (start, order, kind, end).
 
@@ -146,20 +186,25 @@ def locate(text: Column, rule: SecretRule, order: int) -> Column:
         F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, regex, F.lit(rule.group)), F.length).alias("value"),
     )
-    nothing = F.array().cast("array<struct<start int, order int, kind string, end int>>")
 
-    def add(state: Column, step: Column) -> Column:
-        start = state.at + step.gap
-        end = start + F.coalesce(step["size"], F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end")
+    def spans(steps: Column) -> Column:
+        ends = running(F.transform(steps, lambda step: step.gap + F.coalesce(step["size"], F.lit(0))), operator.add)
+        found = F.zip_with(
+            steps,
+            ends,
+            lambda step, end: F.when(
+                step.value >= rule.least,
+                F.struct(
+                    (end - step["size"]).alias("start"),
+                    F.lit(order).alias("order"),
+                    F.lit(rule.kind).alias("kind"),
+                    end.alias("end"),
+                ),
+            ),
         )
-        spans = F.when(step.value >= rule.least, F.concat(state.spans, F.array(span))).otherwise(state.spans)
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.array_compact(found)
 
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    found = F.aggregate(steps, start, add, lambda state: state.spans)
-    return F.when(F.regexp_like(text, regex), found).otherwise(nothing)
+    return F.when(F.regexp_like(text, regex), once(steps, spans)).otherwise(F.array().cast(SPANS))
 
 
 def scan_secrets(docs: DataFrame, rules: list[SecretRule] = RULES, max_broadcast: int = 500_000) -> DataFrame:
@@ -177,26 +222,42 @@ def scan_secrets(docs: DataFrame, rules: list[SecretRule] = RULES, max_broadcast
         spans = locate(text, rule, order)
         if trigram_query(rule.regex) is not None:
             spans = F.when(F.array_contains("_rules", rule.kind), spans)
-        found.append(F.coalesce(spans, F.array().cast("array<struct<start int, order int, kind string, end int>>")))
+        found.append(F.coalesce(spans, F.array().cast(SPANS)))
     joined = docs.drop("secrets").join(listed, row_key() == F.col("_row_key"), "left")
     return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_row_key", "_rules")
 
 
-def mask_secrets(text: Column, spans: Column) -> Column:
-    """The text with every stretch of found spans replaced by one mark."""
+def mask_secrets(text: Column, spans: Column, chunk: int = 256) -> Column:
+    """The text with every stretch of found spans replaced by one mark.
+
+    ``spans`` are sorted by start. Finding a position in a text means reading up to it,
+    so the text is first cut into chunks of ``chunk`` characters.
+    """
+
+    def piece(chunks: Column, start: Column, end: Column) -> Column:
+        first, last = (start / chunk).cast("int"), (end / chunk).cast("int")
+        head = F.substring(F.get(chunks, first), start % chunk + 1, F.lit(chunk))
+        tail = F.substring(F.coalesce(F.get(chunks, last), F.lit("")), F.lit(1), end % chunk)
+        inner = F.array_join(F.slice(chunks, first + 2, last - first - 1), "")
+        return (
+            F.when(start >= end, "")
+            .when(first == last, F.substring(F.get(chunks, first), start % chunk + 1, end - start))
+            .otherwise(F.concat(head, inner, tail))
+        )
 
-    def add(state: Column, span: Column) -> Column:
-        before = F.when(
-            span.start >= state.at,
-            F.concat(F.substring(text, state.at + 1, span.start - state.at), F.lit(MASK)),
-        ).otherwise("")
-        return F.struct(
-            F.greatest(state.at, span.end).alias("at"), F.concat(state.out, before).alias("out")
+    def masked(state: Column) -> Column:
+        starts = F.concat(F.transform(state.spans, lambda s: s.start), F.array(F.length(text)))
+        ends = F.concat(F.array(F.lit(0)), running(F.transform(state.spans, lambda s: s.end), F.greatest))
+        gaps = F.zip_with(
+            starts,
+            ends,
+            lambda start, end: F.when(start >= end, piece(state.chunks, end, start)),
         )
+        return F.array_join(gaps, MASK)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, start, add, lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0))
+    state = F.struct(chunks.alias("chunks"), spans.alias("spans"))
+    return F.when(F.size(spans) > 0, once(state, masked)).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:
