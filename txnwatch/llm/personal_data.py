@@ -14,7 +14,9 @@ empty texts hold nothing. Rows that repeat get equal results.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import itertools
 import re
 
 import numpy as np
@@ -164,33 +166,40 @@ class SpanTagger:
         starts = np.cumsum(lengths) - lengths
         tagged = np.unique(np.searchsorted(starts, np.flatnonzero(labels), side="right") - 1)
         of_text = np.fromiter((i for i, _ in lines), np.int64, len(lines))
+        text = -1
         for line in tagged:
-            if lengths[line] == 0:
-                line = np.flatnonzero((starts == starts[line]) & (lengths > 0))[0]
-            text = int(of_text[line])
-            before = np.searchsorted(of_text, text)
-            offset = sum(len(lines[k][1]) + 1 for k in range(before, line))
+            if of_text[line] != text:
+                text = int(of_text[line])
+                before, plain = np.searchsorted(of_text, text), texts[text].split("\n")
+                offsets = [0, *itertools.accumulate(len(own) + 1 for own in plain)]
+            own_line, offset = plain[line - before], offsets[line - before]
             own = labels[starts[line] : starts[line] + lengths[line]]
-            places = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", lines[line][1])]
+            places = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", own_line)]
             at = 0
             while at < len(own):
                 end = at + 1
                 while end < len(own) and own[end] == own[at]:
                     end += 1
                 if own[at]:
-                    low, high = offset + places[at][0], offset + places[end - 1][1]
-                    found[text].append(_trimmed(data[text], low, high, int(own[at]) - 1))
+                    low, high = places[at][0], places[end - 1][1]
+                    found[text].append(_trimmed(own_line[low:high], offset + low, int(own[at]) - 1))
                 at = end
         return found
 
 
-def _trimmed(data: bytes, low: int, high: int, kind: int) -> tuple[int, int, int]:
-    """The span in code points, without quotes and closing marks around it."""
-    text = data[low:high].decode()
-    start = len(data[:low].decode()) + len(text) - len(text.lstrip("\"'<["))
+def _trimmed(text: str, start: int, kind: int) -> tuple[int, int, int]:
+    """The span of ``text``, which begins at ``start``, without quotes and closing marks around it."""
+    start += len(text) - len(text.lstrip("\"'<["))
     return start, kind, start + len(text.strip("\"'<[").rstrip(".,;:!?>]\"'"))
 
 
+def apart(spans: list[tuple[int, int, int]], base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that share no character with any of ``base``, which is sorted."""
+    starts = [start for start, _, _ in base]
+    reached = [0, *itertools.accumulate((end for _, _, end in base), max)]
+    return [span for span in spans if reached[bisect.bisect_left(starts, span[2])] <= span[0]]
+
+
 def read_labelled(lines: str) -> list[tuple[str, list[int]]]:
     """Sentences and a label per word (0 for none) from text like ``call phone[555 0143] now``."""
     table = []
@@ -220,11 +229,7 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger, batch: int = 256) ->
             own = [text or "" for text in texts.iloc[at : at + batch]]
             for text, tagged in zip(own, shared.value.spans(own), strict=True):
                 base = base_spans(text)
-                extra = [
-                    span for span in tagged
-                    if passes(KINDS[span[1]], text[span[0] : span[2]])
-                    and all(span[2] <= start or end <= span[0] for start, _, end in base)
-                ]
+                extra = [span for span in apart(tagged, base) if passes(KINDS[span[1]], text[span[0] : span[2]])]
                 n = [sum(k == i for _, k, _ in base) for i in range(len(KINDS))]
                 digest = hashlib.sha256(span_list(base).encode()).hexdigest()
                 rows.append((*n, digest, span_list(sorted(base + extra))))
