@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions import payload as P
+from txnwatch.operators.deliveries import first_deliveries
 from txnwatch.schemas import FRAUD_THRESHOLD, require_columns
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -45,18 +46,19 @@ def distinct_records(records: DataFrame, redelivery_window: str | None = None) -
     de-duplicate raw records before decoding them, so copies are never parsed
     and only the decoded fields a job uses are ever computed.
 
-    On a stream, the state store remembers record keys. With
-    ``redelivery_window`` (such as ``"1 day"``), a key is forgotten once that
+    On a stream, the state store remembers for ever which offsets were read, as
+    bitmaps (see ``first_deliveries``). With ``redelivery_window`` (such as
+    ``"1 day"``), it holds record keys instead, and a key is forgotten once that
     much processing time has passed: the watermark runs on the time each
     micro-batch read the record, so no record is ever dropped as late, and
     state stays bounded by the records of one window. A copy that arrives later
-    than the window after its original passes through. Without a window, keys
-    are kept forever.
+    than the window after its original passes through. A stream's checkpoint
+    can't be resumed with the other kind of state.
     """
     if not records.isStreaming:
         return records.distinct()
     if redelivery_window is None:
-        return records.dropDuplicates(RECORD_KEY)
+        return first_deliveries(records)
     return (
         records.withColumn("_read_at", F.current_timestamp())
         .withWatermark("_read_at", redelivery_window)

@@ -6,8 +6,8 @@ time, so reports over a day or a trailing window read only their folders. Each h
 own checkpoint, so it commits exactly once per micro-batch and resumes on its own after
 a stop. Redelivered copies of a record are dropped by a
 streaming de-duplication on the record key; its state lives in the state store
-(RocksDB when the session uses it), is sharded over the shuffle partitions and
-forgets keys after the redelivery window (see ``distinct_records``).
+(RocksDB when the session uses it) and takes about a bit per record, or the keys of
+one redelivery window (see ``distinct_records``).
 """
 
 from __future__ import annotations
