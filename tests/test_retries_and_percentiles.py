@@ -28,6 +28,25 @@ def test_retried_records_equal_a_plain_search(spark, chunk):
     assert sorted(map(tuple, found.select("offset", "previous_offset").collect())) == sorted(want)
 
 
+def shuffled_rows(plan):
+    """The rows that all shuffles of an executed plan wrote."""
+    inner = [plan.children().apply(i) for i in range(plan.children().size())]
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        inner = [plan.executedPlan()]
+    elif kind.endswith("QueryStageExec"):
+        inner = [plan.plan()]
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(map(shuffled_rows, inner))
+
+
+def test_records_are_shuffled_once_to_find_retries(spark):
+    """Beside the records, only their counts by share of payloads are shuffled."""
+    found = retried_records(topic_frame(spark, [f"payload {i // 2}" for i in range(400)]), seconds=60)
+    assert len(found.collect()) == 200
+    assert 400 <= shuffled_rows(found._jdf.queryExecution().executedPlan()) <= 800
+
+
 def test_retried_payments_are_decoded_by_their_topic(spark):
     """Messages made up for the test: a chain of three, a retry without an amount, and a legacy one."""
     paid, unpaid = '{"user":"u","amount":7,"source":"web"}', '{"user":"u","source":"web"}'

@@ -5,38 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.operators.records import decode_legacy_messages, decode_messages, txn_id, unique_records
+from txnwatch.operators.records import RECORD_KEY, decode_legacy_messages, decode_messages, txn_id
+from txnwatch.schemas import require_columns
 
 
 def retried_records(raw: DataFrame, seconds: int = 5, chunk: int = 1_000_000) -> DataFrame:
     """Distinct topic records that repeat their predecessor's payload at most ``seconds`` later.
 
     A record's predecessor is the nearest earlier one of its partition with the same
-    bytes. ``previous_offset`` names it. Records are compared within chunks of offsets,
-    and the first one of a chunk with the last one of the chunks before it, so a payload
-    that fills a third of the topic spreads over many tasks.
+    bytes. ``previous_offset`` names it. One shuffle brings equal payloads together.
+    Payloads are counted in shares first: where a share has over ``chunk`` records, they
+    are compared within chunks of offsets, and the first one of a chunk with the last one
+    of the chunks before it, so a payload that fills a third of the topic spreads over
+    many tasks.
     """
-    place = F.struct("offset", "timestamp")
+    require_columns(raw, RECORD_KEY + ["timestamp", "value"], "topic records")
+    same, place = ["_share", "topic", "partition", "value"], F.struct("offset", "timestamp")
     records = (
-        unique_records(raw)
+        raw.select(*RECORD_KEY, "timestamp", "value")
         .where("value is not null")
-        .withColumn("_payload", F.sha2("value", 256))
-        .withColumn("_chunk", F.floor(F.col("offset") / chunk))
+        .withColumn("_share", F.pmod(F.xxhash64("topic", "partition", "value"), F.lit(65536)).cast("int"))
     )
-    same = ["topic", "partition", "_payload"]
+    counts = records.groupBy("_share").agg(F.count(F.lit(1)).alias("_records"))
+    large = F.broadcast(counts.where(F.col("_records") > chunk).select("_share", F.lit(chunk).alias("_width")))
+    offset_chunk = F.floor(F.col("offset") / F.col("_width")).alias("_chunk")
+
     in_chunk = Window.partitionBy(*same, "_chunk").orderBy("offset")
-    earlier = Window.partitionBy(*same).orderBy("_chunk")
+    near = records.join(large, "_share", "left").select(*same, "offset", "timestamp", offset_chunk)
+    near = near.withColumn("_before", F.lag(place).over(in_chunk))
     ends = (
-        records.groupBy(*same, "_chunk")
-        .agg(F.min("offset").alias("offset"), F.max(place).alias("_last"))
-        .withColumn("_chunk_before", F.lag("_last").over(earlier))
-        .where("_chunk_before is not null")
-        .select(*same, "offset", "_chunk_before")
+        records.join(large, "_share")
+        .groupBy(*same, offset_chunk)
+        .agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+        .withColumn("_before", F.lag("_last").over(Window.partitionBy(*same).orderBy("_chunk")))
+        .select(*same, "_first.*", "_chunk", "_before")
     )
+    # A copy of a record follows it, so its predecessor has the same offset.
     return (
-        records.withColumn("_before", F.lag(place).over(in_chunk))
-        .join(ends, [*same, "offset"], "left")
-        .withColumn("_before", F.coalesce("_before", "_chunk_before"))
+        near.unionByName(ends)
+        .where(F.col("_before.offset") < F.col("offset"))
         .where(F.unix_micros("timestamp") - F.unix_micros("_before.timestamp") <= seconds * 1_000_000)
         .where(F.col("_before.timestamp") <= F.col("timestamp"))
         .select("topic", "partition", "offset", "timestamp", "value", F.col("_before.offset").alias("previous_offset"))
