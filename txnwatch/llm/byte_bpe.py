@@ -15,20 +15,32 @@ import base64
 import hashlib
 import heapq
 import os
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
+from txnwatch.llm.word_codes import blocks
+
 #: English contractions, then runs of letters, digits or other marks with one space before, then white space.
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 VOCABULARY = "byte_bpe_50k.tiktoken"
+ENCODED = StructType(
+    [
+        StructField("n_tokens", LongType()),
+        StructField("ids_sha256", StringType()),
+        StructField("decoded_sha256", StringType()),
+        StructField("ids", BinaryType()),
+    ]
+)
 
 
 class PerfectHash:
@@ -182,6 +194,24 @@ def read_coder(path: str) -> BytePairCoder:
         return BytePairCoder(file.read().splitlines())
 
 
+def encoded_parts(coder: BytePairCoder, batches: Iterator[pa.Array], keep_ids: bool = True,
+                  most: int = 500_000) -> Iterator[pa.Array]:
+    """The structs of ``encode_texts`` for texts of at most ``most`` bytes at a time; a longer text comes alone.
+
+    A batch may hold 10,000 long texts. Only a part of them, and of their ids, is in memory as Python objects.
+    """
+    for batch in batches:
+        for part in blocks(pc.binary_length(batch.fill_null("")).to_numpy(zero_copy_only=False), most):
+            ids = [coder.encode(text or "") for text in batch[part].to_pylist()]
+            columns = [
+                pa.array([len(one) // 4 for one in ids], pa.int64()),
+                pa.array([hashlib.sha256(one).hexdigest() for one in ids], pa.string()),
+                pa.array([hashlib.sha256(coder.decode(one)).hexdigest() for one in ids], pa.string()),
+                pa.array(ids if keep_ids else [None] * len(ids), pa.binary()),
+            ]
+            yield pa.StructArray.from_arrays(columns, ENCODED.names)
+
+
 def encode_texts(docs: DataFrame, coder: BytePairCoder, keep_ids: bool = True) -> DataFrame:
     """``docs`` with the struct ``bpe``: ``n_tokens``, the hashes of ids and decoded bytes, and ``ids``.
 
@@ -189,24 +219,10 @@ def encode_texts(docs: DataFrame, coder: BytePairCoder, keep_ids: bool = True) -
     integers, null unless ``keep_ids``. The coder, a few MB, is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(coder)
-    kind = StructType(
-        [
-            StructField("n_tokens", LongType()),
-            StructField("ids_sha256", StringType()),
-            StructField("decoded_sha256", StringType()),
-            StructField("ids", BinaryType()),
-        ]
-    )
-
-    @F.pandas_udf(kind)
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        coder = shared.value
-        rows = []
-        for text in texts:
-            ids = coder.encode(text or "")
-            hashes = (hashlib.sha256(data).hexdigest() for data in (ids, coder.decode(ids)))
-            rows.append((len(ids) // 4, *hashes, ids if keep_ids else None))
-        return pd.DataFrame(rows, columns=kind.names)
+
+    @F.arrow_udf(ENCODED)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encoded_parts(shared.value, batches, keep_ids)
 
     return docs.withColumn("bpe", encoded("text"))
 
