@@ -84,3 +84,12 @@ def test_filter_keeps_every_phrase():
     known = phrases.PhraseFilter(np.arange(len(words)), words.view(np.int64))
     assert known.may_have(hashes).all()
     assert known.may_have(hashes + np.uint64(1)).mean() < 0.01
+
+
+def test_words_are_cut_as_by_splitting():
+    draw = random.Random(7)
+    for size in [0, 1, 2, 3] * 20 + [500]:
+        text = "".join(draw.choice("aB é日\t .,\n\x0b\x00") for _ in range(size)).encode()
+        words, starts = phrases._cut(text)
+        assert words.to_pylist() == text.translate(phrases.PLAIN).replace(b"\xff", b" \xff ").split()
+        assert all(text[at] not in b" \t" for at in starts)

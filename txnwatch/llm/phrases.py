@@ -19,7 +19,6 @@ each counts. An empty table gives no phrases.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -94,33 +93,41 @@ def phrase_filter(phrases: DataFrame) -> PhraseFilter:
     return hash_filter(phrases.select("lang", "phrase").mapInArrow(hashed, "hash bigint"))
 
 
-def _coded(langs: list[str], texts: list[bytes], chars: int = 2_000_000) -> tuple[np.ndarray, np.ndarray, list[str], list[bytes]]:
+def _cut(text: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words and breaks of a text, and where each starts."""
+    data = np.frombuffer(text.translate(PLAIN), np.uint8)
+    solid, broken = data != 32, data == BREAK[0]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1] | broken[:-1] | broken[1:]
+    starts = np.flatnonzero(begins)
+    # Without the spaces, each word ends where the next one starts.
+    places = np.append(np.cumsum(solid)[starts] - 1, np.count_nonzero(solid)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(data[solid])]), starts
+
+
+def _coded(langs: list[str], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str], pa.Array]:
     """The words of all texts and breaks between them as codes, each word's language, and what the codes stand for.
 
-    Texts of a language follow one another. Only a part of them is cut into words at a time.
+    Texts of a language follow one another. A break comes first, so its code is 0.
     """
-    code_of: defaultdict[bytes, int] = defaultdict()
-    code_of.default_factory = code_of.__len__
     grouped: dict[str, list[bytes]] = {}
     for lang, text in zip(langs, texts):
         grouped.setdefault(lang, []).append(text)
-    codes, tongue = [np.array([code_of[BREAK]])], [np.zeros(1, np.int64)]
-    for number, group in enumerate(grouped.values()):
-        for part in blocks(np.fromiter(map(len, group), np.int64, len(group)), chars):
-            words = b"\n".join([*group[part], b""]).translate(PLAIN).replace(BREAK, b" \xff ").split()
-            codes.append(np.fromiter(map(code_of.__getitem__, words), np.int64, len(words)))
-            tongue.append(np.full(len(words), number))
-    return np.concatenate(codes), np.concatenate(tongue), list(grouped), list(code_of)
+    parts = [b"\n".join([*group, b""]) for group in grouped.values()]
+    words, starts = _cut(b"\n" + b"".join(parts))
+    coded = words.dictionary_encode()
+    ends = np.cumsum([len(part) for part in parts])
+    return coded.indices.to_numpy().astype(np.int64), np.searchsorted(ends, starts), list(grouped), coded.dictionary
 
 
-def _likely(codes: np.ndarray, tongue: np.ndarray, tongues: list[str], distinct: list[bytes], length: int,
+def _likely(codes: np.ndarray, tongue: np.ndarray, tongues: list[str], distinct: pa.Array, length: int,
             frequent: PhraseFilter | None) -> tuple[np.ndarray, np.ndarray]:
     """Where phrases of ``length`` words start whose parts may be frequent, and their hashes."""
     breaks = np.concatenate([[0], np.cumsum(codes == 0)])
     at = np.flatnonzero(breaks[length:] == breaks[:-length])
     if frequent is None or not len(at):
         return at, np.empty(0, np.uint64)
-    hashed = word_hashes(distinct)[codes]
+    hashed = word_hashes(distinct.to_numpy(zero_copy_only=False))[codes]
     parts = word_hashes([lang.encode() for lang in tongues])[tongue[: len(codes) - length + 2]]
     for i in range(length - 1):
         parts = _mix(parts, hashed[i : i + len(parts)])
@@ -143,8 +150,7 @@ def _block_stripes(langs: list[str], texts: list[bytes], length: int, frequent:
         prefix = np.unique(prefix * len(distinct) + codes[at + i], return_inverse=True)[1]
     _, first, counts = np.unique(prefix * len(distinct) + codes[at + length - 1], return_index=True, return_counts=True)
     at = at[first]
-    names = pa.array(distinct, pa.binary())
-    column = [names.take(pa.array(codes[at + i])) for i in range(length)]
+    column = [distinct.take(pa.array(codes[at + i])) for i in range(length)]
     begun = pc.binary_join_element_wise(*column[:-1], b" ") if length > 1 else pa.array([b""] * len(at), pa.binary())
     lang = pa.array(tongues, pa.string()).take(pa.array(tongue[at]))
     return pa.RecordBatch.from_arrays(
