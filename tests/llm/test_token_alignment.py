@@ -4,11 +4,14 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from txnwatch.llm import token_alignment as alignment
+from txnwatch.llm.word_codes import cut_all, cut_words, encode_joined
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +112,40 @@ def test_documents_of_the_odd_tables(spark, odd, both_sides):
 def test_no_documents(spark, files):
     encoded = alignment.encode_both(spark.createDataFrame([], "doc_id bigint, text string"), files)
     assert alignment.summarise_alignments(encoded, alignment.token_lengths(files)).count() == 0
+
+
+def test_only_empty_documents(spark, files):
+    docs = spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string").coalesce(1)
+    assert sorted(map(tuple, alignment.encode_both(docs, files).collect())) == [(1, [], []), (2, [], [])]
+
+
+def test_texts_cut_together_have_the_same_words():
+    spaces = [chr(i) for i in range(0x3001) if chr(i).isspace()]
+    texts = [text for text in TEXTS.values() if text] + [f"a{space} b{space}\nc \n{space}d é" for space in [*spaces, "あ", "\u2010", "🙂"]]
+    words, counts = cut_all(pa.array(["left out", *texts], pa.large_string())[1:])
+    assert words.to_pylist() == [word for text in texts for word in cut_words(text)]
+    assert counts.tolist() == [len(cut_words(text)) for text in texts]
+
+
+def test_few_words_are_encoded_at_a_time():
+    words, sizes = [f" {i}" for i in range(1000)], []
+
+    def encode(text):
+        sizes.append(text.count(" "))
+        return [int(word) for word in text.split()]
+
+    found = [ids for _, ids, _ in encode_joined(words, np.arange(1000), encode, np.ones(1000, bool))]
+    assert np.concatenate(found).tolist() == list(range(1000))
+    assert max(sizes) <= 100
+
+
+def test_latin_words_are_encoded_as_the_library_does(files):
+    with open(files[0], "rb") as file:
+        coder = alignment.ByteTokens(file.read())
+    words = [f" {part}" for i in range(33, 0x250) for c in [chr(i)] if not c.isspace() for part in (c, f"a{c}b", f"1{c}2", f"-{c}'s", f"{c}{c}")]
+    assert coder.quick is not None and sum(alignment.LATIN_WORD.fullmatch(word) is not None for word in words) > 2000
+    found = [None] * len(words)
+    for places, ids, sizes in coder.encode(words):
+        for place, part in zip(places, np.split(ids, np.cumsum(sizes)[:-1])):
+            found[place] = part.tolist()
+    assert found == [coder.model.encode(word, add_special_tokens=False).ids for word in words]

@@ -23,7 +23,6 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +34,12 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from txnwatch.llm.byte_bpe import SPLIT
 from txnwatch.llm.tables import kept, small_batches
-from txnwatch.llm.word_codes import SPACED_WORD, Encoded, WordCodes, blocks, cut_words, encode_joined, encode_listed, splits_at_spaces
+from txnwatch.llm.word_codes import SPACED_WORD, Encoded, WordCodes, blocks, cut_all, encode_joined, encode_listed, splits_at_spaces, text_bytes
 
 TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SPACE = "▁"
+#: One word of ASCII and Latin characters with a space before it. Libraries agree which of these are letters and digits.
+LATIN_WORD = re.compile(r" [!-~\u00a1-\u024f]+")
 #: A text is entered anew after so many bytes.
 LANE = 512
 
@@ -70,7 +71,7 @@ class ByteTokens:
         for token, i in vocabulary.items():
             self.tokens[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
 
-        # Of ASCII words, tiktoken makes the same ids several times faster, given that merges are listed by id.
+        # Of Latin words, tiktoken makes the same ids several times faster, given that merges are listed by id.
         self.opens = np.array([token[:1] == b" " for token in self.tokens])
         merged = [b"".join(bytes(byte_of[c] for c in part) for part in merge) for merge in json.loads(content)["model"]["merges"]]
         ids = {token: i for i, token in enumerate(self.tokens)}
@@ -81,8 +82,9 @@ class ByteTokens:
 
     def encode(self, words: list[str]) -> Iterator[Encoded]:
         """The ids of words or texts."""
-        quick = np.array([self.by_word and self.quick is not None and word.isascii() and SPACED_WORD.fullmatch(word) is not None for word in words], bool)
-        if quick.any():
+        quick = np.zeros(len(words), bool)
+        if self.by_word and self.quick is not None:
+            quick[:] = [LATIN_WORD.fullmatch(word) is not None for word in words]
             yield from encode_joined(words, np.flatnonzero(quick), self.quick.encode_ordinary, self.opens)
         yield from encode_listed(words, np.flatnonzero(~quick), self._one_by_one)
 
@@ -165,21 +167,29 @@ def align(ends_a: np.ndarray, ends_b: np.ndarray, text_ends: np.ndarray) -> Alig
     return Alignment(a, b, ends_a[a] == ends_b[b])
 
 
-def _encoded(texts: list[str], coders: tuple, words: WordCodes) -> list[tuple[np.ndarray, np.ndarray]]:
+def _encoded(texts: pa.LargeStringArray, coders: tuple, words: WordCodes) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each side, the ids of all texts one after the other and the number of each text's ids."""
     if not all(coder.by_word for coder in coders):
-        parts = [list(coder.encode(texts)) for coder in coders]
+        parts = [list(coder.encode(texts.to_pylist())) for coder in coders]
         return [
             (np.concatenate([np.empty(0, np.int32), *[ids for _, ids, _ in side]]), np.concatenate([np.empty(0, np.int64), *[sizes for *_, sizes in side]]))
             for side in parts
         ]
-    cut = [cut_words(text) for text in texts]
-    codes = words.look_up(list(chain.from_iterable(cut)))
-    ends = np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))
+    cut, counts = cut_all(texts)
+    cut = cut.dictionary_encode()
+    codes = words.look_up(cut.dictionary.to_numpy(zero_copy_only=False).tolist())[cut.indices.to_numpy()]
+    ends = np.cumsum(counts)
     summed = [np.concatenate([[0], np.cumsum(side.lengths[codes])])[ends] for side in words.sides]
     return [(side.ids(codes), np.diff(total, prepend=0)) for side, total in zip(words.sides, summed)]
 
 
+def _joined(tokens: pa.LargeBinaryArray, ids: np.ndarray, counts: np.ndarray) -> Iterator[memoryview]:
+    """The bytes of each text's tokens, given the ids of all texts and how many each has."""
+    data, bounds = text_bytes(tokens.take(pa.array(ids)))
+    bounds, data = bounds[np.concatenate([[0], np.cumsum(counts)])].tolist(), memoryview(data)
+    return (data[start:stop] for start, stop in zip(bounds, bounds[1:]))
+
+
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
 
@@ -201,24 +211,26 @@ def encode_both(docs: DataFrame, tokenizers: tuple[str, str], text: str = "text"
         coders = ByteTokens(contents[0]), PieceTokens(contents[1])
         for coder in coders:
             coder.by_word = all(one.by_word for one in coders)
-        words = WordCodes(*[coder.encode for coder in coders])
+        words = WordCodes(*[coder.encode for coder in coders], most=3_000_000)
+        tokens = [pa.array(coder.tokens, pa.large_binary()) for coder in coders]
+        space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
         for batch in batches:
             sizes = pc.utf8_length(batch.column(batch.num_columns - 1)).fill_null(0).to_numpy(zero_copy_only=False)
             for part in blocks(sizes, block_chars):
                 rows = batch.slice(part.start, part.stop - part.start)
-                texts = [" " + body if body else "" for body in rows.column(rows.num_columns - 1).to_pylist()]
-                full = [i for i, body in enumerate(texts) if body]
-                sides = _encoded([texts[i] for i in full], coders, words)
+                bodies = rows.column(rows.num_columns - 1).cast(pa.large_string())
+                full = np.flatnonzero(pc.binary_length(bodies).fill_null(0))
+                texts = pc.binary_join_element_wise(space, bodies.take(pa.array(full)), nothing)
+                sides = _encoded(texts, coders, words)
+                data, bounds = text_bytes(texts)
+                bounds, data = bounds.tolist(), memoryview(data)
                 good = np.ones(len(full), bool)
-                for (ids, counts), coder in zip(sides, coders):
-                    stops = np.cumsum(counts).tolist()
-                    listed, start = ids.tolist(), 0
-                    for k, stop in enumerate(stops):
-                        good[k] &= b"".join(map(coder.tokens.__getitem__, listed[start:stop])) == texts[full[k]].encode()
-                        start = stop
+                for (ids, counts), known in zip(sides, tokens):
+                    spelt = zip(_joined(known, ids, counts), bounds, bounds[1:])
+                    good &= np.fromiter((found == data[start:stop] for found, start, stop in spelt), bool, len(full))
                 lists = []
                 for ids, counts in sides:
-                    sizes = np.zeros(len(texts), np.int64)
+                    sizes = np.zeros(len(rows), np.int64)
                     sizes[full] = counts * good
                     lists.append(_lists(ids[np.repeat(good, counts)], sizes))
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *lists], names=schema.names)
@@ -299,8 +311,11 @@ def linked_ids(encoded: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> Da
     return counts.withColumn("best", F.col("n") == F.max("n").over(of_b))
 
 
-def _group_digests(ids: list[np.ndarray], counts: list[np.ndarray], found: Alignment, printed: list[list[bytes]]):
-    """Each text's number of groups and the SHA-256 of its groups, written ``a1,a2|b1;a3|b2,b3``."""
+def _group_digests(ids: list[np.ndarray], counts: list[np.ndarray], found: Alignment, printed: pa.LargeBinaryArray):
+    """Each text's number of groups and the SHA-256 of its groups, written ``a1,a2|b1;a3|b2,b3``.
+
+    ``printed`` holds all ids as written within and at the end of a group, for side A and then for side B.
+    """
     group = np.cumsum(found.cut) - found.cut  # of each link
     group_of = []
     for side, sizes in zip((found.a, found.b), counts):
@@ -314,18 +329,11 @@ def _group_digests(ids: list[np.ndarray], counts: list[np.ndarray], found: Align
         np.arange(len(group_of[1])) + np.cumsum(sizes[0])[group_of[1]],
     ]
     order = np.empty(len(places[0]) + len(places[1]), np.int64)
-    shift = 0
+    vocabulary = len(printed) // 4
     for side, (of, place) in enumerate(zip(group_of, places)):
         last = np.append(of[1:] != of[:-1], True)[: len(of)]
-        order[place] = ids[side] + shift + last * len(printed[2 * side])
-        shift += 2 * len(printed[2 * side])
-    words = list(chain(*printed))
-    stops = np.cumsum(counts[0] + counts[1]).tolist()
-    digests, start, listed = [], 0, order.tolist()
-    for stop in stops:
-        text = b"".join(map(words.__getitem__, listed[start:stop]))
-        digests.append(hashlib.sha256(text[:-1]).hexdigest() if text else "")
-        start = stop
+        order[place] = ids[side] + vocabulary * (2 * side + last)
+    digests = [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in _joined(printed, order, counts[0] + counts[1])]
     text_of = np.repeat(np.arange(len(counts[0])), counts[0])[found.a]
     return np.bincount(text_of[found.cut], minlength=len(counts[0])), digests
 
@@ -354,7 +362,7 @@ def summarise_alignments(encoded: DataFrame, lengths: tuple[np.ndarray, np.ndarr
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, times, best = shared.value
-        printed = [[b"%d%s" % (i, end) for i in range(len(length))] for length, end in zip((lengths[0], lengths[0], lengths[1], lengths[1]), (b",", b"|", b",", b";"))]
+        printed = pa.array([b"%d%s" % (i, end) for end in (b",", b"|", b",", b";") for i in range(max(map(len, lengths)))], pa.large_binary())
         for batch in _slices(batches):
             ids, counts, found = _numbers(batch, lengths)
             n_groups, digests = _group_digests(ids, counts, found, printed)

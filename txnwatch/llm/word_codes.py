@@ -13,12 +13,15 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 #: A word starts with the white space before it, if that begins with a space or line end.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 SPACES = re.compile(r"\s\s")
 #: One word with one space before it.
 SPACED_WORD = re.compile(r" \S+")
+#: The UTF-8 bytes, as one number, of the white space beyond ASCII.
+WIDE_SPACES = [int.from_bytes(chr(i).encode(), "big") for i in range(128, 0x3001) if chr(i).isspace()]
 
 
 def cut_words(text: str) -> list[str]:
@@ -30,19 +33,55 @@ def cut_words(text: str) -> list[str]:
     return words if words[0] or len(words) == 1 else words[1:]
 
 
+def text_bytes(texts: pa.LargeStringArray | pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts one after the other, and where each begins and the last one ends."""
+    offsets, data = texts.buffers()[1:]
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _after_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place, none of which is the first one, is white space."""
+    last = data[places - 1]
+    after = (last == 32) | ((last >= 9) & (last <= 13)) | ((last >= 28) & (last <= 31))
+    wide = np.flatnonzero(last >= 128)
+    third, second, last = (data[np.maximum(places[wide] - back, 0)].astype(np.int64) for back in (3, 2, 1))
+    after[wide] = np.isin(second << 8 | last, WIDE_SPACES) | np.isin(third << 16 | second << 8 | last, WIDE_SPACES)
+    return after
+
+
+def cut_all(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The words of all texts one after the other, as ``cut_words`` gives them, and their number in each text.
+
+    No text may be null or empty.
+    """
+    data, bounds = text_bytes(texts)
+    places = np.flatnonzero((data == 32) | (data == 10))
+    places = places[places > 0]
+    starts = np.zeros(len(data) + 1, bool)
+    starts[places[~_after_space(data, places)]] = True
+    starts[bounds] = True
+    starts = np.flatnonzero(starts)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return words, np.diff(np.searchsorted(starts, bounds))
+
+
 #: Places of words in a list, all their ids one after the other, and how many ids each word has.
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def encode_joined(words: list[str], places: np.ndarray, encode: Callable[[str], list[int]], opens: np.ndarray,
-                  most: int = 10_000) -> Iterator[Encoded]:
-    """Encode the words at ``places``, which match ``SPACED_WORD``, many at a time.
+                  most: int = 10_000, joined: int = 50) -> Iterator[Encoded]:
+    """Encode the words at ``places``, which match ``SPACED_WORD``, ``joined`` at a time.
 
     ``opens`` marks the ids whose tokens begin with a space; only a word's first token does.
+    Tokenizers take longer for a word in a long text than in a short one, and a call has its cost too.
     """
     for start in range(0, len(places), most):
         part = places[start : start + most]
-        ids = np.array(encode("".join([words[i] for i in part])), np.int32)
+        listed = [words[i] for i in part.tolist()]
+        found = [encode("".join(listed[i : i + joined])) for i in range(0, len(listed), joined)]
+        ids = np.fromiter(chain.from_iterable(found), np.int32, sum(map(len, found)))
         firsts = np.flatnonzero(opens[ids])
         if len(firsts) != len(part):
             raise ValueError("the tokenizer joins words")
